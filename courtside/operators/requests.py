@@ -116,11 +116,20 @@ def cohort_request_summary(roster: DataFrame, salaries: DataFrame, requests: Dat
     Every request appears; one selecting nothing has zero counts and NULL
     sums. Salary pairs are (member row, history row of the player).
     """
+    return summarize_requests(roster, history_player_totals(roster, salaries), requests)
+
+
+def history_player_totals(roster: DataFrame, salaries: DataFrame) -> DataFrame:
+    """Per player: complete roster copies ``m`` and salary rows, numeric rows and sum."""
+    m = history_roster(roster).groupBy("player_Id").agg(F.count(F.lit(1)).alias("m"))
+    return m.join(salary_totals(salaries), "player_Id", "inner")
+
+
+def summarize_requests(roster: DataFrame, totals: DataFrame, requests: DataFrame) -> DataFrame:
+    """``cohort_request_summary`` from precomputed ``history_player_totals``."""
     members = request_member_rows(roster, requests)
     k = members.groupBy("request_id", "player_Id").agg(F.count(F.lit(1)).alias("k"))
-    m = history_roster(roster).groupBy("player_Id").agg(F.count(F.lit(1)).alias("m"))
-    t = salary_totals(salaries)
-    per_player = k.join(m.join(t, "player_Id", "inner"), "player_Id", "left").select(
+    per_player = k.join(totals, "player_Id", "left").select(
         "request_id",
         "k",
         (F.col("k") * F.col("m") * F.col("rows")).alias("pairs"),

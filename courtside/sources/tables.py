@@ -122,14 +122,17 @@ def read_csv_text(spark: SparkSession, path: str | list[str], required: Iterable
 
     No schema is imposed: an explicit schema would bind by position and
     silently swap columns when the file order differs. Inference is off, so
-    every column stays a string. Empty fields read as NULL. Fails when a
-    required column is missing from the header.
+    every column stays a string, and surrounding spaces are kept. Empty
+    fields read as NULL. Fails when a required column is missing from the
+    header.
     """
     df = (
         spark.read.option("header", True)
         .option("inferSchema", False)
         .option("multiLine", True)
         .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("mode", "FAILFAST")
         .csv(path)
     )
