@@ -18,6 +18,7 @@ global sort when the result feeds another job.
 
 Salary is text; ``salary_number`` reads decimal numerals and gives NULL for
 anything else, so "n/a" counts as a salary row but adds nothing to a sum.
+Wherever a metric takes ``salaries`` it also accepts ``salary_facts``.
 """
 
 from __future__ import annotations
@@ -37,7 +38,17 @@ from courtside.operators.cohorts import history_roster
 
 
 def salary_totals(salaries: DataFrame, keys: Sequence[str] = ("player_Id",)) -> DataFrame:
-    """Salary rows, numeric rows and numeric sum per key of clean salaries."""
+    """Salary rows, numeric rows and numeric sum per key.
+
+    ``salaries`` is either clean salary rows or ``salary_facts`` (already
+    summed per player and season), which is then summed further.
+    """
+    if "numeric_sum" in salaries.columns:
+        return salaries.groupBy(*keys).agg(
+            F.sum("rows").alias("rows"),
+            F.sum("numeric_rows").alias("numeric_rows"),
+            F.sum("numeric_sum").alias("numeric_sum"),
+        )
     num = salary_number("salary")
     return salaries.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("rows"),
@@ -46,6 +57,16 @@ def salary_totals(salaries: DataFrame, keys: Sequence[str] = ("player_Id",)) ->
     )
 
 
+def salary_facts(salaries: DataFrame) -> DataFrame:
+    """Clean salary rows summed per (player, season start).
+
+    Every metric accepts this table in place of the salary rows, so a job
+    computing several metrics reads the salary records once. Sums stay
+    exact for salaries in whole cents below 2^53 cents.
+    """
+    return salary_totals(salaries, ("player_Id", "season_Start"))
+
+
 def _copies(df: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
 

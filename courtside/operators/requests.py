@@ -95,14 +95,14 @@ def request_member_rows(roster: DataFrame, requests: DataFrame, broadcast_limit:
     """``request_id`` plus every roster column, one row per (request, selected roster row).
 
     A roster row present k times appears k times; requests selecting nothing
-    are absent.
+    are absent. Extra roster columns are carried along.
     """
     keys = _maybe_broadcast(request_keys(requests), broadcast_limit)
     joined = _roster_keys(roster).join(keys, ["key_field", "key_value"], "inner")
     cond = F.lit(True)
     for f, c in REQUEST_FIELDS:
         cond = cond & (~_active(f) | F.coalesce(F.array_contains(F.col(_wanted(f)), F.col(f"`{c}`")), F.lit(False)))
-    return joined.where(cond).select("request_id", *[F.col(f"`{c}`") for c in ROSTER_COLUMNS])
+    return joined.where(cond).select("request_id", *[F.col(f"`{c}`") for c in roster.columns])
 
 
 def cohort_request_members(roster: DataFrame, requests: DataFrame) -> DataFrame:
@@ -241,9 +241,11 @@ def cohort_request_overlap(roster: DataFrame, requests: DataFrame) -> DataFrame:
     its sets into a request-by-request count matrix, and one aggregation
     adds the matrices up. No per-row pair lists are ever built.
     """
-    members = request_member_rows(roster, requests).distinct()
-    row_cols = [F.col(f"`{c}`") for c in ROSTER_COLUMNS]
-    sets = members.groupBy(*row_cols).agg(F.sort_array(F.collect_list("request_id")).alias("requests"))
+    cols = [F.col(f"`{c}`") for c in ROSTER_COLUMNS]
+    # Each distinct roster row gets a compact key; a request matches a row at most once.
+    rows = roster.select(*cols).distinct().select(F.sha2(F.to_json(F.struct(*cols)), 256).alias("row_key"), *cols)
+    members = request_member_rows(rows, requests).select("request_id", "row_key")
+    sets = members.groupBy("row_key").agg(F.sort_array(F.collect_list("request_id")).alias("requests"))
     signatures = sets.groupBy("requests").agg(F.count(F.lit(1)).alias("weight"))
     schema = T.StructType(
         [

@@ -124,13 +124,15 @@ def team_report(spark: SparkSession, data_dir: str, team: str | None = None) ->
     """
     roster_df, salaries = _inputs(spark, data_dir)
     chosen = busiest_draft_team(roster_df) if team is None else team
-    return reports.team_report(roster_df, salaries, chosen, work_folder(spark, "team_report"))
+    out = work_folder(spark, "team_report")
+    return reports.team_report(roster_df, salaries, chosen, f"{out}/report", scratch=f"{out}/inputs")
 
 
 def team_reports_all_teams(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-team report sections for every drafting team, written as tagged tables."""
     roster_df, salaries = _inputs(spark, data_dir)
-    return reports.team_reports_all_teams(roster_df, salaries, work_folder(spark, "team_reports"))
+    out = work_folder(spark, "team_reports")
+    return reports.team_reports_all_teams(roster_df, salaries, f"{out}/reports", scratch=f"{out}/inputs")
 
 
 def metric_profile(spark: SparkSession, data_dir: str) -> DataFrame:

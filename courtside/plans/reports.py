@@ -48,20 +48,41 @@ def _count_table(spark: SparkSession, path: str, label: str, schema: T.StructTyp
     return reader.parquet(path).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(label).alias("section"), "row_count")
 
 
-def team_report(roster: DataFrame, salaries: DataFrame, team: str, out: str) -> DataFrame:
+def _stored_inputs(roster: DataFrame, salaries: DataFrame, scratch: str | None) -> tuple[DataFrame, DataFrame]:
+    """Roster and per-(player, season) salary facts, written once to ``scratch`` and read back.
+
+    Every report section then reads these small stored tables instead of
+    re-cleaning the roster and re-scanning the salary records, and the
+    written copies cut the lineage a lost executor would otherwise replay.
+    """
+    facts = metrics.salary_facts(salaries)
+    if scratch is None:
+        return roster, facts
+    spark = roster.sparkSession
+    write_table(roster, f"{scratch}/roster")
+    write_table(facts, f"{scratch}/salary_facts")
+    return (
+        spark.read.schema(roster.schema).parquet(f"{scratch}/roster"),
+        spark.read.schema(facts.schema).parquet(f"{scratch}/salary_facts"),
+    )
+
+
+def team_report(roster: DataFrame, salaries: DataFrame, team: str, out: str, scratch: str | None = None) -> DataFrame:
     """Write the report of one drafting team and return ``(section, row_count)`` read back.
 
     Sections: the team's draft cohort; its draft-class earnings, season
     averages and salary per game; and cost per point over the whole roster.
+    ``scratch`` is a folder for the stored inputs shared by the sections.
     """
     spark = roster.sparkSession
+    roster, facts = _stored_inputs(roster, salaries, scratch)
     cohort = select_cohort(roster, draft_team=[team])
     sections = {
         "cohort": cohort,
-        "draft_class_earnings": metrics.draft_class_earnings(roster, salaries, cohort),
-        "season_salary_average": metrics.season_salary_average(roster, salaries, cohort),
-        "salary_per_game": metrics.salary_per_game(roster, salaries, cohort),
-        "team_cost_per_point": metrics.team_cost_per_point(roster, salaries),
+        "draft_class_earnings": metrics.draft_class_earnings(roster, facts, cohort),
+        "season_salary_average": metrics.season_salary_average(roster, facts, cohort),
+        "salary_per_game": metrics.salary_per_game(roster, facts, cohort),
+        "team_cost_per_point": metrics.team_cost_per_point(roster, facts),
     }
     counts = []
     for name in TEAM_SECTIONS:
@@ -75,7 +96,7 @@ def team_report(roster: DataFrame, salaries: DataFrame, team: str, out: str) ->
     return result
 
 
-def team_reports_all_teams(roster: DataFrame, salaries: DataFrame, out: str) -> DataFrame:
+def team_reports_all_teams(roster: DataFrame, salaries: DataFrame, out: str, scratch: str | None = None) -> DataFrame:
     """Write the per-team report sections for every drafting team at once.
 
     Each section is one table holding all teams, tagged with ``draft_Team``;
@@ -83,13 +104,14 @@ def team_reports_all_teams(roster: DataFrame, salaries: DataFrame, out: str) ->
     team. Returns ``(draft_Team, section, row_count)`` with zeros included.
     """
     spark = roster.sparkSession
+    roster, facts = _stored_inputs(roster, salaries, scratch)
     by = ("report_team",)
     cohort = roster.where(F.col("draft_Team").isNotNull()).withColumn("report_team", F.col("draft_Team"))
     sections = {
         "cohort": cohort,
-        "draft_class_earnings": metrics.draft_class_earnings(roster, salaries, cohort, by, ordered=False),
-        "season_salary_average": metrics.season_salary_average(roster, salaries, cohort, by, ordered=False),
-        "salary_per_game": metrics.salary_per_game(roster, salaries, cohort, by),
+        "draft_class_earnings": metrics.draft_class_earnings(roster, facts, cohort, by, ordered=False),
+        "season_salary_average": metrics.season_salary_average(roster, facts, cohort, by, ordered=False),
+        "salary_per_game": metrics.salary_per_game(roster, facts, cohort, by),
     }
     teams = roster.where(F.col("draft_Team").isNotNull()).select("draft_Team").distinct()
     counts = None

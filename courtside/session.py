@@ -15,11 +15,18 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str = "courtside") -> SparkSession:
-    """A local session configured for the jobs (UTC, AQE on, no web UI)."""
+def local_session(
+    cores: int | str = "*", shuffle_partitions: int = 8, app: str = "courtside", memory: str = "8g"
+) -> SparkSession:
+    """A local session configured for the jobs (UTC, AQE on, no web UI).
+
+    In local mode the driver JVM runs every task, so its heap is the memory
+    all tasks share.
+    """
     spark = (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app)
+        .config("spark.driver.memory", memory)
         .config("spark.ui.enabled", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")

@@ -1,0 +1,20 @@
+"""Pairs of (job, reference SQL) for every query whose result the reference SQL states."""
+
+from __future__ import annotations
+
+from courtside.operators import graph_sql, metrics_sql, quality_sql, requests_sql, seasons_sql, summaries_sql
+from courtside.plans import jobs
+
+_MODULES = (metrics_sql, quality_sql, requests_sql, seasons_sql, summaries_sql, graph_sql)
+
+
+def reference_cases() -> dict[str, tuple]:
+    """Query name -> (job taking (spark, folder), DuckDB SQL), matched by name."""
+    cases = {}
+    for module in _MODULES:
+        for attr in dir(module):
+            if attr.endswith("_SQL") and not attr.startswith("_"):
+                name = attr[: -len("_SQL")].lower()
+                if hasattr(jobs, name):
+                    cases[name] = (getattr(jobs, name), getattr(module, attr))
+    return cases
