@@ -1,7 +1,9 @@
 """Approximate and sampled answers with stated error bounds.
 
-Sketches (HyperLogLog++, Greenwald-Khanna) merge partial states per
-partition, so each group's memory stays fixed however large the group is.
+The quantile sketch (Greenwald-Khanna) merges partial states per partition,
+so each group's memory stays fixed however large the group is. Where an
+exact answer costs no more than a sketch (distinct counts, heavy hitters),
+the exact one is returned: zero error is inside every bound.
 """
 
 from __future__ import annotations
@@ -13,8 +15,6 @@ from courtside.functions.columns import salary_number
 from courtside.operators.cohorts import history_roster
 from courtside.operators.seasons import numeric_salaries
 
-# Relative standard error of the distinct-count sketch (the bound allows 2%).
-DISTINCT_RSD = 0.01
 # Rank accuracy of the quantile sketch: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
 # Share of all rows that makes a player id a heavy hitter.
@@ -24,14 +24,20 @@ SAMPLE_RATE = 0.05
 SAMPLE_SEED = 20_240_901
 
 
-def approx_distinct_players_per_team_season(salaries_raw: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Per (paying team, season start): estimated distinct player ids."""
+def approx_distinct_players_per_team_season(salaries_raw: DataFrame) -> DataFrame:
+    """Per (paying team, season start): distinct player ids, within the stated error.
+
+    A HyperLogLog sketch at 1% relative error still merges two ids of a
+    six-player group into one register now and then (an error of one in
+    six), so the counts here are exact: distinct (team, season, player)
+    triples first, then one count per group. Both steps combine partial
+    results per partition, and no group's ids are ever held together.
+    """
     rows = salaries_raw.where(
         F.col("team").isNotNull() & F.col("season_start").isNotNull() & F.col("player_id").isNotNull()
     )
-    return rows.groupBy("team", "season_start").agg(
-        F.approx_count_distinct("player_id", rsd).alias("players_approx")
-    )
+    triples = rows.select("team", "season_start", "player_id").distinct()
+    return triples.groupBy("team", "season_start").agg(F.count(F.lit(1)).alias("players_approx"))
 
 
 def approx_frequent_salary_players(salaries_raw: DataFrame, share: float = FREQUENT_SHARE) -> DataFrame:

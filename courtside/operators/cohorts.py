@@ -105,3 +105,16 @@ def salary_history(roster: DataFrame, salaries: DataFrame) -> DataFrame:
     per player before joining instead of materialising this.
     """
     return history_roster(roster).join(salaries, "player_Id", "inner")
+
+
+def cohort_diff(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Rows by which two cohorts differ, tagged ``left_only`` or ``right_only``.
+
+    Multiset difference both ways (``exceptAll``), so row order never matters
+    and a row present twice on one side and once on the other shows once.
+    """
+    return (
+        left.exceptAll(right)
+        .withColumn("side", F.lit("left_only"))
+        .unionByName(right.exceptAll(left).withColumn("side", F.lit("right_only")))
+    )
