@@ -10,7 +10,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtside.operators import approx, cleaning, graph, metrics, models, quality, requests, seasons, summaries
+from courtside.operators import (
+    approx,
+    cleaning,
+    comparables,
+    graph,
+    metrics,
+    models,
+    quality,
+    requests,
+    seasons,
+    summaries,
+)
 from courtside.operators.cohorts import salary_history
 from courtside.plans import reports
 from courtside.session import ensure_checkpoint_dir, work_folder
@@ -423,6 +434,12 @@ def draft_pick_value_isotonic(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.draft_pick_value_isotonic(*_inputs(spark, data_dir))
 
 
+def draft_class_comparables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three most similar players of the same draft year for every roster player."""
+    ensure_checkpoint_dir(spark)
+    return comparables.draft_class_comparables(_roster(spark, data_dir))
+
+
 def player_style_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Playing-style clusters of roster players."""
     return models.player_style_clusters(_roster(spark, data_dir))
