@@ -88,13 +88,24 @@ def select_cohort(
     return roster.where(cond)
 
 
+def complete_row(roster: DataFrame) -> Column:
+    """TRUE when no roster column of the row is NULL (or NaN for doubles)."""
+    doubles = {f.name for f in roster.schema.fields if f.dataType.typeName() in ("double", "float")}
+    cond = F.lit(True)
+    for c in ROSTER_COLUMNS:
+        if c in roster.columns:
+            col = F.col(f"`{c}`")
+            cond = cond & col.isNotNull() & (~F.isnan(col) if c in doubles else F.lit(True))
+    return cond
+
+
 def history_roster(roster: DataFrame) -> DataFrame:
     """Roster rows that can reach salary history: no NULL in any column.
 
     Cleaning leaves only draft pick and round possibly NULL, so this removes
     the players whose draft text had no digits.
     """
-    return roster.na.drop(how="any", subset=list(ROSTER_COLUMNS))
+    return roster.where(complete_row(roster))
 
 
 def salary_history(roster: DataFrame, salaries: DataFrame, split_hot: bool = True) -> DataFrame:

@@ -34,7 +34,7 @@ from courtside.functions.columns import (
     salary_number,
     to_cents,
 )
-from courtside.operators.cohorts import history_roster
+from courtside.operators.cohorts import complete_row, history_roster
 
 
 def salary_totals(salaries: DataFrame, keys: Sequence[str] = ("player_Id",)) -> DataFrame:
@@ -73,6 +73,11 @@ def _copies(df: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
 
 def _weighted(roster: DataFrame, cohort: DataFrame, by: Sequence[str], keys: Sequence[str]) -> DataFrame:
     """Per (by, keys): w = cohort copies * history-roster copies, for matching rows."""
+    if cohort is roster and not by:
+        # The whole roster as cohort: both counts come from one pass over it.
+        complete = F.when(complete_row(roster), F.lit(1)).otherwise(F.lit(0))
+        both = roster.groupBy(*keys).agg(F.count(F.lit(1)).alias("k"), F.sum(complete).alias("m"))
+        return both.where(F.col("m") > 0).select(*keys, (F.col("k") * F.col("m")).alias("w"))
     k = _copies(cohort, [*by, *keys], "k")
     m = _copies(history_roster(roster), list(keys), "m")
     return k.join(m, list(keys), "inner").select(*by, *keys, (F.col("k") * F.col("m")).alias("w"))
