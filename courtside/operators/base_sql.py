@@ -1,6 +1,6 @@
-"""Reference SQL (DuckDB dialect) for the cleaned tables, shared by every query's reference SQL.
+"""Expected-result SQL (DuckDB dialect) for the cleaned tables, shared by every query's SQL.
 
-The reference SQL states each query literally, over the raw tables
+The expected-result SQL states each query literally, over the raw tables
 registered as views ``players_raw``, ``salaries_raw`` and
 ``cohort_requests``, without the pre-aggregation the Spark jobs use. Tests
 run it in DuckDB and compare results with the Spark jobs.

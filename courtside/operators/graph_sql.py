@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for contract spells and team transitions."""
+"""Expected-result SQL (DuckDB) for contract spells and team transitions."""
 
 from __future__ import annotations
 

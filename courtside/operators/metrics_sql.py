@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for cleaning, salary history and the five salary metrics.
+"""Expected-result SQL (DuckDB) for cleaning, salary history and the five salary metrics.
 
 Written literally over pairs of history rows and cohort rows (the whole
 roster), as the definitions read; the Spark jobs compute the same numbers

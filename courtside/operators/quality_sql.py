@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the data checks and profiles."""
+"""Expected-result SQL (DuckDB) for the data checks and profiles."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for cohort requests, filtering the roster once per request."""
+"""Expected-result SQL (DuckDB) for cohort requests, filtering the roster once per request."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the per-player and per-season views of clean salaries."""
+"""Expected-result SQL (DuckDB) for the per-player and per-season views of clean salaries."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the league views, stated literally over salary history."""
+"""Expected-result SQL (DuckDB) for the league views, stated literally over salary history."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Helpers to compare a Spark result with a DuckDB reference result."""
+"""Helpers to compare a Spark result with a DuckDB result."""
 
 from __future__ import annotations
 
@@ -16,7 +16,7 @@ def data_dir(scale: str) -> str:
 
 
 def duckdb_rows(sql: str, folder: str) -> list[tuple]:
-    """Run reference SQL with the raw tables of ``folder`` registered as views."""
+    """Run expected-result SQL with the raw tables of ``folder`` registered as views."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:

@@ -1,4 +1,4 @@
-"""Pairs of (job, reference SQL) for every query whose result the reference SQL states."""
+"""Pairs of (job, expected-result SQL) for every query whose result SQL can state."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from courtside.plans import jobs
 _MODULES = (metrics_sql, quality_sql, requests_sql, seasons_sql, summaries_sql, graph_sql)
 
 
-def reference_cases() -> dict[str, tuple]:
+def sql_cases() -> dict[str, tuple]:
     """Query name -> (job taking (spark, folder), DuckDB SQL), matched by name."""
     cases = {}
     for module in _MODULES:

@@ -1,16 +1,16 @@
-"""Every query with reference SQL agrees with DuckDB running that SQL on the same tables."""
+"""Every query with expected-result SQL agrees with DuckDB running that SQL on the same tables."""
 
 from __future__ import annotations
 
 import pytest
 
 from compare import diff_rows, duckdb_rows
-from reference_cases import reference_cases
+from sql_cases import sql_cases
 
-CASES = reference_cases()
+CASES = sql_cases()
 
 
-def test_reference_sql_covers_the_core_queries():
+def test_sql_covers_the_core_queries():
     for name in ("player_salary_summary", "draft_class_earnings", "season_salary_average", "salary_per_game",
                  "team_cost_per_point", "cohort_request_summary", "season_salary_percentiles"):
         assert name in CASES
@@ -18,7 +18,7 @@ def test_reference_sql_covers_the_core_queries():
 
 @pytest.mark.parametrize("name", sorted(CASES))
 @pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
-def test_matches_reference_sql(spark, request, name, folder):
+def test_matches_expected_sql(spark, request, name, folder):
     data = request.getfixturevalue(folder)
     job, sql = CASES[name]
     got = [tuple(r) for r in job(spark, data).collect()]
