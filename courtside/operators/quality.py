@@ -11,6 +11,7 @@ from courtside.functions.columns import EXPECTED_POSITIONS, is_decimal_numeral,
 from courtside.operators.cleaning import clean_players, clean_salaries
 from courtside.operators.cohorts import history_roster
 from courtside.operators.quantiles import interpolated_median
+from courtside.session import ensure_checkpoint_dir
 
 # Numeric roster columns watched between loads.
 CAREER_STAT_COLUMNS: tuple[str, ...] = (
@@ -44,7 +45,9 @@ def column_profile(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     Statistics are over non-NULL values and NULL when there are none; the
     median interpolates between the two middle values.
     """
-    cells = _long(df, columns, "double")
+    ensure_checkpoint_dir(df.sparkSession)
+    # Stored once: the statistics and the median both read these cells.
+    cells = _long(df, columns, "double").checkpoint(eager=True)
     stats = cells.groupBy("column_name").agg(
         F.count("value").alias("non_null"),
         F.count(F.when(F.col("value").isNull(), 1)).alias("nulls"),

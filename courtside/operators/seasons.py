@@ -137,9 +137,9 @@ def numeric_salaries(salaries: DataFrame) -> DataFrame:
 def season_salary_percentiles(salaries: DataFrame) -> DataFrame:
     """Per season: count, exact nearest-rank p50/p90/p99 and the maximum salary."""
     nums = numeric_salaries(salaries)
-    q = nearest_rank_quantiles(nums, ["season_Start"], "salary_value", SEASON_PERCENTILES)
-    mx = nums.groupBy("season_Start").agg(F.max("salary_value").alias("max_salary"))
-    return q.join(mx, "season_Start", "inner").select("season_Start", "n", "p50", "p90", "p99", "max_salary")
+    # The maximum is the value at rank n, found with the percentiles in one pass.
+    q = nearest_rank_quantiles(nums, ["season_Start"], "salary_value", {**SEASON_PERCENTILES, "max_salary": 1.0})
+    return q.select("season_Start", "n", "p50", "p90", "p99", "max_salary")
 
 
 def salary_histogram_by_season(salaries: DataFrame) -> DataFrame:

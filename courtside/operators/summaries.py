@@ -18,6 +18,7 @@ from courtside.operators.cohorts import history_roster
 from courtside.operators.joins import null_safe_join
 from courtside.operators.metrics import player_salary_summary, salary_totals
 from courtside.operators.quantiles import interpolated_median
+from courtside.session import ensure_checkpoint_dir
 
 
 def history_rollup(
@@ -89,7 +90,14 @@ def draft_round_salary_summary(roster: DataFrame, salaries: DataFrame) -> DataFr
 
 def draft_pick_earnings_curve(roster: DataFrame, salaries: DataFrame) -> DataFrame:
     """Per overall pick: paid players, mean and median career earnings (unrounded)."""
-    pairs = _summary_by_attribute(roster, salaries, "draft_Pick").where(F.col("sum_Salary").isNotNull())
+    ensure_checkpoint_dir(roster.sparkSession)
+    # Stored once: the mean and the median both read these pairs.
+    pairs = (
+        _summary_by_attribute(roster, salaries, "draft_Pick")
+        .where(F.col("sum_Salary").isNotNull())
+        .select("draft_Pick", "sum_Salary")
+        .checkpoint(eager=True)
+    )
     stats = pairs.groupBy("draft_Pick").agg(
         F.count(F.lit(1)).alias("players"), F.avg("sum_Salary").alias("mean_career_earnings")
     )
