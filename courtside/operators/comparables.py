@@ -33,10 +33,25 @@ def comparable_players(roster: DataFrame) -> DataFrame:
     points, assists, rebounds and draft year) is kept. Standardisation is
     (x - mean) / population deviation over these rows; 0 when the deviation is 0.
     """
-    cols = ["player_Id", "draft_Year", *COMPARABLE_STATS]
-    rows = roster.select(*cols).distinct()
-    order = [F.col("career_G").desc(), F.col("career_PTS"), F.col("career_Ast"), F.col("career_TRB"), F.col("draft_Year")]
-    rows = rows.withColumn("_n", F.row_number().over(Window.partitionBy("player_Id").orderBy(*order))).where("_n = 1")
+    # The smallest (-games, points, assists, rebounds, year) per id, as one
+    # aggregation with map-side combining rather than a window per id.
+    best = F.min(
+        F.struct(
+            (-F.col("career_G").cast("long")).alias("neg_games"),
+            F.col("career_PTS").alias("career_PTS"),
+            F.col("career_Ast").alias("career_Ast"),
+            F.col("career_TRB").alias("career_TRB"),
+            F.col("draft_Year").alias("draft_Year"),
+        )
+    )
+    rows = roster.groupBy("player_Id").agg(best.alias("b")).select(
+        "player_Id",
+        F.col("b.draft_Year").alias("draft_Year"),
+        (-F.col("b.neg_games")).cast("int").alias("career_G"),
+        F.col("b.career_PTS").alias("career_PTS"),
+        F.col("b.career_Ast").alias("career_Ast"),
+        F.col("b.career_TRB").alias("career_TRB"),
+    )
     stats = rows.agg(
         *[F.avg(F.col(c).cast("double")).alias(f"m{i}") for i, c in enumerate(COMPARABLE_STATS)],
         *[F.stddev_pop(F.col(c).cast("double")).alias(f"s{i}") for i, c in enumerate(COMPARABLE_STATS)],

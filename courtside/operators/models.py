@@ -80,10 +80,19 @@ def draft_pick_value_isotonic(roster: DataFrame, salaries: DataFrame) -> DataFra
 
 
 def _one_row_per_player(roster: DataFrame, columns) -> DataFrame:
-    """One roster row per player id: most games first, then lower statistics."""
-    cols = [F.col(f"`{c}`") for c in columns]
-    w = Window.partitionBy("player_Id").orderBy(F.col("career_G").desc(), *[c.asc() for c in cols])
-    return roster.withColumn("_n", F.row_number().over(w)).where(F.col("_n") == 1).drop("_n")
+    """One row of ``player_Id`` and ``columns`` per id: most games first, then lower statistics.
+
+    An aggregation of the smallest (-games, statistics...) per id, combined
+    map-side, so an id repeated many times never gathers in one task.
+    """
+    best = F.min(
+        F.struct(
+            (-F.col("career_G").cast("long")).alias("neg_games"),
+            *[F.col(f"`{c}`").alias(c) for c in columns],
+        )
+    )
+    picked = roster.groupBy("player_Id").agg(best.alias("b"))
+    return picked.select("player_Id", *[F.col("b").getField(c).alias(c) for c in columns])
 
 
 def player_style_clusters(roster: DataFrame, k: int = 6, seed: int = 7) -> DataFrame:
