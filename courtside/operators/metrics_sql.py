@@ -82,3 +82,64 @@ TEAM_COST_PER_POINT_SQL = with_clean_tables(
 FROM cents ORDER BY avg_dollars_point DESC NULLS LAST, draft_Team""",
     f"{_PAIRS},\n{_SUMMARY},\n{_SALARY_PER_GAME},\n{_COST_PER_POINT}",
 )
+
+
+def _missing_sql(column: str, double: bool) -> str:
+    nan = f' OR isnan("{column}")' if double else ""
+    return f"""CASE WHEN "{column}" IS NULL{nan} THEN '{column}' END"""
+
+
+_ROSTER_DOUBLES = ("career_Ast", "career_FG%", "career_FG3%", "career_FT%", "career_PTS", "career_TRB")
+_ROSTER_ORDER = (
+    "player_Id", "career_Ast", "career_FG%", "career_FG3%", "career_FT%", "career_G", "career_PTS", "career_TRB",
+    "college", "draft_Pick", "draft_Round", "draft_Team", "draft_Year", "player_Name", "position",
+)
+
+REJECTED_PLAYER_ROWS_SQL = with_clean_tables(
+    "SELECT player_Id, failed_columns FROM (SELECT player_Id, list_filter(["
+    + ", ".join(_missing_sql(c, c in _ROSTER_DOUBLES) for c in _ROSTER_ORDER)
+    + "], lambda x: x IS NOT NULL) AS failed_columns FROM typed_players) WHERE len(failed_columns) > 0"
+)
+
+CLEAN_PLAYERS_SQL = with_clean_tables("SELECT * FROM clean_players")
+
+DRAFT_NUMBERS_SQL = with_clean_tables("SELECT * FROM roster")
+
+SALARY_HISTORY_SQL = with_clean_tables(
+    "SELECT player_Id, career_Ast, \"career_FG%\", \"career_FG3%\", \"career_FT%\", career_G, career_PTS, career_TRB, "
+    "college, draft_Pick, draft_Round, draft_Team, draft_Year, player_Name, position, salary, season_End, season_Start "
+    "FROM history"
+)
+
+# Per drafting team: rows of each per-team report section (cohort of that team only).
+_TEAM_SECTION_COUNTS = """teams AS (SELECT DISTINCT draft_Team FROM roster WHERE draft_Team IS NOT NULL),
+section_counts AS (
+  SELECT t.draft_Team, 'cohort' AS section,
+    (SELECT count(*) FROM roster r WHERE r.draft_Team = t.draft_Team)::BIGINT AS row_count FROM teams t
+  UNION ALL
+  SELECT t.draft_Team, 'draft_class_earnings',
+    (SELECT count(DISTINCT h.draft_Year) FROM history h JOIN roster c
+       ON h.player_Id = c.player_Id AND h.draft_Team = c.draft_Team AND h.draft_Year = c.draft_Year
+     WHERE c.draft_Team = t.draft_Team)::BIGINT FROM teams t
+  UNION ALL
+  SELECT t.draft_Team, 'season_salary_average',
+    (SELECT count(DISTINCT h.season_Start) FROM history h JOIN roster c ON h.player_Id = c.player_Id
+     WHERE c.draft_Team = t.draft_Team)::BIGINT FROM teams t
+  UNION ALL
+  SELECT t.draft_Team, 'salary_per_game',
+    (SELECT count(*) FROM (SELECT DISTINCT h.player_Id, h.career_G FROM history h JOIN roster c
+       ON h.player_Id = c.player_Id AND h.career_G = c.career_G WHERE c.draft_Team = t.draft_Team))::BIGINT
+    FROM teams t
+)"""
+
+TEAM_REPORTS_ALL_TEAMS_SQL = with_clean_tables("SELECT draft_Team, section, row_count FROM section_counts", _TEAM_SECTION_COUNTS)
+
+TEAM_REPORT_SQL = with_clean_tables(
+    """SELECT section, row_count FROM section_counts
+WHERE draft_Team = (SELECT draft_Team FROM roster WHERE draft_Team IS NOT NULL
+                    GROUP BY draft_Team ORDER BY count(*) DESC, draft_Team LIMIT 1)
+UNION ALL
+SELECT 'team_cost_per_point', count(DISTINCT draft_Team)::BIGINT FROM roster r
+WHERE EXISTS (SELECT 1 FROM history h WHERE h.player_Id = r.player_Id)""",
+    _TEAM_SECTION_COUNTS,
+)

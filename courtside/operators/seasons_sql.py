@@ -83,3 +83,9 @@ SALARY_HISTOGRAM_BY_SEASON_SQL = with_clean_tables(
 FROM nums GROUP BY 1, 2""",
     _NUMS,
 )
+
+NUMERIC_TEXT_AGGREGATE_SQL = with_clean_tables(
+    f"""SELECT season_Start, count(*)::BIGINT AS salary_rows, count({salary_number_sql("salary")})::BIGINT AS numeric_rows,
+  sum({salary_number_sql("salary")}) AS sum_salary, avg({salary_number_sql("salary")}) AS avg_salary
+FROM clean_salaries GROUP BY season_Start"""
+)
