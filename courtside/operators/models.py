@@ -107,13 +107,18 @@ def player_style_clusters(roster: DataFrame, k: int = 6, seed: int = 7) -> DataF
     return out.select("player_Id", F.col("cluster").cast("int").alias("cluster"), *safe)
 
 
-def next_season_salary_forecast(roster: DataFrame, salaries: DataFrame, window: int = 5) -> DataFrame:
-    """Salary forecast for the season after the last one in the data, per active player.
+def next_season_salary_forecast(
+    roster: DataFrame, salaries: DataFrame, window: int = 3, through_season: int | None = None
+) -> DataFrame:
+    """Salary forecast for the season after the last one, per active player.
 
     Active players are roster players paid (numeric salary) in the last
-    season present. The forecast is the least-squares trend of their last
-    ``window`` paid seasons, extended one season and floored at zero; with
-    one paid season it repeats that season's total.
+    season considered: the latest in the data, or ``through_season`` when
+    given (later seasons are then ignored, so the forecast can be checked
+    against a held-out season). The forecast is the mean total of the
+    player's last ``window`` paid seasons; on a held-out season it had a
+    lower mean absolute error than repeating the last season or extending
+    a linear trend.
     """
     ids = history_roster(roster).select("player_Id").distinct()
     year = F.col("season_Start").try_cast("int")
@@ -123,29 +128,26 @@ def next_season_salary_forecast(roster: DataFrame, salaries: DataFrame, window:
         .join(ids, "player_Id", "left_semi")
         .select("player_Id", year.alias("year"), F.col("numeric_sum").alias("total"))
     )
+    if through_season is not None:
+        totals = totals.where(F.col("year") <= F.lit(through_season))
     last_year = totals.agg(F.max("year").alias("last_year"))
     recent = Window.partitionBy("player_Id").orderBy(F.col("year").desc())
     kept = totals.withColumn("_n", F.row_number().over(recent)).where(F.col("_n") <= window)
     fit = kept.groupBy("player_Id").agg(
-        F.count(F.lit(1)).alias("n"),
+        F.count(F.lit(1)).alias("seasons_used"),
         F.max("year").alias("last_season"),
         F.max_by("total", "year").alias("last_salary"),
-        F.avg("year").alias("mx"),
-        F.avg("total").alias("my"),
-        F.covar_pop("year", "total").alias("cxy"),
-        F.var_pop("year").alias("vx"),
+        F.avg("total").alias("forecast"),
     )
-    slope = F.when(F.col("vx") > 0, F.col("cxy") / F.col("vx")).otherwise(F.lit(0.0))
-    nxt = F.col("last_season") + 1
-    forecast = F.greatest(F.lit(0.0), F.col("my") + slope * (nxt - F.col("mx")))
+    # One row: the last season considered (a proven-size broadcast).
     active = fit.join(F.broadcast(last_year), F.col("last_season") == F.col("last_year"), "inner")
     return active.select(
         "player_Id",
         "last_season",
         "last_salary",
-        nxt.alias("next_season"),
-        F.col("n").alias("seasons_used"),
-        F.round(forecast, 2).alias("forecast_salary"),
+        (F.col("last_season") + 1).alias("next_season"),
+        "seasons_used",
+        F.round("forecast", 2).alias("forecast_salary"),
     )
 
 

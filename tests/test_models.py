@@ -79,7 +79,43 @@ def test_forecast_is_for_active_players(inputs):
     assert all(r["next_season"] == r["last_season"] + 1 and r["forecast_salary"] >= 0 for r in out)
 
 
+def test_forecast_beats_repeating_last_season_on_a_held_out_season(spark, inputs):
+    roster, salaries = inputs
+    from pyspark.sql import functions as F
+
+    last = salaries.select(F.max(F.col("season_Start").try_cast("int"))).first()[0]
+    held_out = last
+    forecast = models.next_season_salary_forecast(roster, salaries, through_season=held_out - 1)
+    actual = (
+        metrics.salary_facts(salaries)
+        .where(F.col("season_Start") == str(held_out))
+        .groupBy("player_Id")
+        .agg(F.sum("numeric_sum").alias("actual"))
+        .where("actual is not null")
+    )
+    rows = forecast.join(actual, "player_Id").collect()
+    assert len(rows) > 20
+    ours = sum(abs(r["forecast_salary"] - r["actual"]) for r in rows) / len(rows)
+    repeat = sum(abs(r["last_salary"] - r["actual"]) for r in rows) / len(rows)
+    assert ours <= repeat
+
+
 def test_outlier_flags_exceed_their_fence(inputs):
     roster, salaries = inputs
     for r in models.salary_outlier_flags(roster, salaries).collect():
         assert float(r["salary"]) > r["upper_fence"]
+
+
+def test_clusters_are_tighter_than_a_random_split(inputs):
+    roster, _ = inputs
+    rows = models.player_style_clusters(roster, k=4).collect()
+    names = [c for c in rows[0].asDict() if c not in ("player_Id", "cluster")]
+    x = np.array([[r[c] for c in names] for r in rows], dtype=float)
+    x = (x - x.mean(axis=0)) / np.where(x.std(axis=0, ddof=1) > 0, x.std(axis=0, ddof=1), 1.0)
+    labels = np.array([r["cluster"] for r in rows])
+
+    def spread(assign):
+        return sum(((x[assign == c] - x[assign == c].mean(axis=0)) ** 2).sum() for c in np.unique(assign))
+
+    shuffled = np.random.default_rng(5).permutation(labels)
+    assert spread(labels) < 0.8 * spread(shuffled)
