@@ -204,31 +204,60 @@ def cohort_request_validation(roster: DataFrame, requests: DataFrame) -> DataFra
     return elements.join(matched, ["field", "value"], "left_anti").select("request_id", "field", "value")
 
 
-def _pair_counter():
+# Most distinct requests one task keeps in its count matrix before emitting it.
+PAIR_MATRIX_LIMIT = 4_000
+
+
+def _pair_counter(limit: int = PAIR_MATRIX_LIMIT):
     """The per-partition pair counter, built as a closure so it ships to executors by value."""
 
     def pair_counts(batches):
-        """Per batch of (request set, weight): weighted co-selection counts of request pairs.
-
-        Builds the batch's request-incidence matrix X (rows x distinct requests)
-        and emits the non-zero upper triangle of X^T W X, so the work per batch
-        is bounded by the number of requests, never by pairs per roster row.
+        """Weighted co-selection counts of request pairs over a whole partition.
+
+        Each chunk of (request set, weight) rows becomes an incidence matrix X
+        (rows x requests); X^T W X is added into one request-by-request matrix
+        per task, which is emitted once at the end (or early, if the task sees
+        more than ``limit`` distinct requests, to cap its memory). Output rows
+        per task are bounded by the number of requests squared, never by the
+        number of roster rows.
         """
+        position: dict[int, int] = {}
+        ids: list[int] = []
+        total = np.zeros((0, 0), dtype=np.float64)
+
+        def emit():
+            a, b = np.nonzero(np.triu(total))
+            order = np.asarray(ids, dtype=np.int64)
+            lo = np.minimum(order[a], order[b])
+            hi = np.maximum(order[a], order[b])
+            return pd.DataFrame({"request_a": lo, "request_b": hi, "shared_rows": total[a, b].round().astype(np.int64)})
+
         chunk = 2048
         for pdf in batches:
             for start in range(0, len(pdf), chunk):
                 part = pdf.iloc[start : start + chunk]
                 sets = [np.asarray(s, dtype=np.int64) for s in part["requests"]]
                 weights = part["weight"].to_numpy(dtype=np.float64)
-                ids, inverse = np.unique(np.concatenate(sets), return_inverse=True)
-                x = np.zeros((len(sets), len(ids)), dtype=np.float64)
+                local, inverse = np.unique(np.concatenate(sets), return_inverse=True)
+                if len(position) + len(local) > limit and ids:
+                    yield emit()
+                    position, ids, total = {}, [], np.zeros((0, 0), dtype=np.float64)
+                for rid in local.tolist():
+                    if rid not in position:
+                        position[rid] = len(ids)
+                        ids.append(rid)
+                if total.shape[0] < len(ids):
+                    grown = np.zeros((len(ids), len(ids)), dtype=np.float64)
+                    grown[: total.shape[0], : total.shape[1]] = total
+                    total = grown
+                x = np.zeros((len(sets), len(local)), dtype=np.float64)
                 rows = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
                 x[rows, inverse] = 1.0
                 gram = (x * weights[:, None]).T @ x
-                a, b = np.nonzero(np.triu(gram))
-                yield pd.DataFrame(
-                    {"request_a": ids[a], "request_b": ids[b], "shared_rows": gram[a, b].round().astype(np.int64)}
-                )
+                where = np.array([position[r] for r in local.tolist()])
+                total[np.ix_(where, where)] += gram
+        if ids:
+            yield emit()
 
     return pair_counts
 
