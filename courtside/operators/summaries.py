@@ -206,3 +206,28 @@ def draft_team_pay_share(roster: DataFrame, salaries_raw: DataFrame) -> DataFram
         own_pay.alias("own_pay"),
         F.try_divide(own_pay, F.col("total_pay")).alias("own_share"),
     )
+
+
+def season_payroll_concentration(salaries_raw: DataFrame, top: int = 3) -> DataFrame:
+    """Per paying team and season: how much of the payroll its ``top`` best-paid players hold.
+
+    Pay is summed per (team, season, player) first; players with numeric
+    pay are ranked by it (ties by id) with the per-group limit applied before
+    the shuffle. ``top_share`` is NULL when the payroll is NULL or 0.
+    """
+    rows = salaries_raw.where(F.col("team").isNotNull() & F.col("season_start").isNotNull())
+    pay = rows.groupBy("team", "season_start", "player_id").agg(F.sum(salary_number("salary")).alias("pay"))
+    paid = pay.where(F.col("pay").isNotNull())
+    totals = paid.groupBy("team", "season_start").agg(
+        F.count(F.lit(1)).alias("players"), F.sum("pay").alias("payroll")
+    )
+    w = Window.partitionBy("team", "season_start").orderBy(F.col("pay").desc(), F.col("player_id").asc_nulls_last())
+    best = (
+        paid.withColumn("_r", F.row_number().over(w))
+        .where(F.col("_r") <= top)
+        .groupBy("team", "season_start")
+        .agg(F.sum("pay").alias("top_pay"))
+    )
+    return totals.join(best, ["team", "season_start"], "inner").select(
+        "team", "season_start", "players", "payroll", "top_pay", F.try_divide("top_pay", "payroll").alias("top_share")
+    )

@@ -114,3 +114,16 @@ FROM (
     ON d.player_Id = k.player_id
   GROUP BY d.draft_Team)"""
 )
+
+SEASON_PAYROLL_CONCENTRATION_SQL = f"""
+WITH pay AS (
+  SELECT team, season_start, player_id, sum({salary_number_sql("salary")}) AS pay FROM salaries_raw
+  WHERE team IS NOT NULL AND season_start IS NOT NULL GROUP BY team, season_start, player_id
+), paid AS (SELECT * FROM pay WHERE pay IS NOT NULL),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY team, season_start ORDER BY pay DESC, player_id NULLS LAST) AS r FROM paid
+)
+SELECT team, season_start, count(*)::BIGINT AS players, sum(pay) AS payroll,
+  sum(pay) FILTER (WHERE r <= 3) AS top_pay, sum(pay) FILTER (WHERE r <= 3) / NULLIF(sum(pay), 0) AS top_share
+FROM ranked GROUP BY team, season_start
+"""

@@ -22,7 +22,7 @@ from courtside.operators import (
     seasons,
     summaries,
 )
-from courtside.operators.cohorts import salary_history
+from courtside.operators.cohorts import salary_history as history_rows
 from courtside.plans import reports
 from courtside.session import ensure_checkpoint_dir, work_folder
 from courtside.sources.tables import read_cohort_requests, read_players_raw, read_salaries_raw
@@ -64,7 +64,7 @@ def roster(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def salary_history_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Salary history: each complete roster row with each salary record of its player."""
-    return salary_history(*_inputs(spark, data_dir))
+    return history_rows(*_inputs(spark, data_dir))
 
 
 def rejected_player_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -267,6 +267,11 @@ def top_earners_per_team(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.top_earners_per_team(*_inputs(spark, data_dir))
 
 
+def season_payroll_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per paying team and season: the share of payroll held by its three best-paid players."""
+    return summaries.season_payroll_concentration(read_salaries_raw(spark, data_dir))
+
+
 def draft_team_pay_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per drafting team: draftees' pay and the part the drafting team paid itself."""
     return summaries.draft_team_pay_share(_roster(spark, data_dir), read_salaries_raw(spark, data_dir))
