@@ -78,27 +78,48 @@ def request_keys(requests: DataFrame) -> DataFrame:
     )
 
 
-def _roster_keys(roster: DataFrame) -> DataFrame:
+def _roster_keys(roster: DataFrame, salts: int = 1) -> DataFrame:
+    """Each roster row once per filterable column, plus once under the open key.
+
+    With ``salts`` above 1 the open key carries one of ``salts`` values chosen
+    from the row, so rows meeting open requests spread over many partitions.
+    """
     keys = [F.struct(F.lit(f).alias("key_field"), F.col(c).cast("string").alias("key_value")) for f, c in REQUEST_FIELDS]
-    keys.append(F.struct(F.lit(_ALL).alias("key_field"), F.lit("").alias("key_value")))
+    salt = F.lit("") if salts <= 1 else F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in roster.columns]), F.lit(salts)).cast("string")
+    keys.append(F.struct(F.lit(_ALL).alias("key_field"), salt.alias("key_value")))
     return roster.select(*[F.col(f"`{c}`") for c in roster.columns], F.explode(F.array(*keys)).alias("key")).select(
         *[F.col(f"`{c}`") for c in roster.columns], "key.key_field", "key.key_value"
     )
 
 
-def _maybe_broadcast(df: DataFrame, limit: int) -> DataFrame:
-    """Broadcast ``df`` only when it is proven small (counted); else leave it to the planner."""
-    return F.broadcast(df) if df.count() <= limit else df
+def _salted_keys(keys: DataFrame, salts: int) -> DataFrame:
+    """Open requests repeated once per salt value; other keys unchanged."""
+    open_keys = keys.where(F.col("key_field") == F.lit(_ALL)).drop("key_value").withColumn(
+        "key_value", F.explode(F.sequence(F.lit(0), F.lit(salts - 1)).cast("array<string>"))
+    )
+    return keys.where(F.col("key_field") != F.lit(_ALL)).unionByName(open_keys)
+
+
+# Salt values for the open key when request keys are too many to broadcast.
+OPEN_KEY_SALTS = 256
 
 
 def request_member_rows(roster: DataFrame, requests: DataFrame, broadcast_limit: int = BROADCAST_KEY_LIMIT) -> DataFrame:
     """``request_id`` plus every roster column, one row per (request, selected roster row).
 
     A roster row present k times appears k times; requests selecting nothing
-    are absent. Extra roster columns are carried along.
+    are absent. Extra roster columns are carried along. The request keys are
+    counted first: up to ``broadcast_limit`` of them are broadcast; beyond
+    that the join shuffles, with the open key salted so that the roster rows
+    every open request selects do not all meet in one partition.
     """
-    keys = _maybe_broadcast(request_keys(requests), broadcast_limit)
-    joined = _roster_keys(roster).join(keys, ["key_field", "key_value"], "inner")
+    keys = request_keys(requests)
+    if keys.count() <= broadcast_limit:
+        joined = _roster_keys(roster).join(F.broadcast(keys), ["key_field", "key_value"], "inner")
+    else:
+        joined = _roster_keys(roster, OPEN_KEY_SALTS).join(
+            _salted_keys(keys, OPEN_KEY_SALTS), ["key_field", "key_value"], "inner"
+        )
     cond = F.lit(True)
     for f, c in REQUEST_FIELDS:
         cond = cond & (~_active(f) | F.coalesce(F.array_contains(F.col(_wanted(f)), F.col(f"`{c}`")), F.lit(False)))

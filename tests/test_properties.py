@@ -89,3 +89,14 @@ def test_rank_percentile_bounds(inputs):
     ranked = seasons.season_salary_rank(salaries)
     assert ranked.where("percentile < 0 or percentile > 1 or salary_rank < 1").count() == 0
     assert ranked.where("salary_rank = 1").groupBy("season_Start").count().count() == ranked.select("season_Start").distinct().count()
+
+
+def test_request_members_same_with_and_without_broadcast(spark, small_dir):
+    from courtside.operators import requests
+    from courtside.sources.tables import read_cohort_requests
+
+    roster = cleaning.build_roster(read_players_raw(spark, small_dir))
+    reqs = read_cohort_requests(spark, small_dir)
+    broadcast = requests.request_member_rows(roster, reqs).select("request_id", "player_Id")
+    shuffled = requests.request_member_rows(roster, reqs, broadcast_limit=0).select("request_id", "player_Id")
+    assert _rows(broadcast) == _rows(shuffled)
