@@ -108,6 +108,44 @@ def duplicate_player_ids(players_raw: DataFrame) -> DataFrame:
     )
 
 
+def player_copy_conflicts(players_raw: DataFrame, key: str = "id") -> DataFrame:
+    """Per repeated player id, each raw column whose copies disagree.
+
+    One row per (player id, column) where the id's raw rows do not all hold
+    the same value, a NULL counting as a value of its own: the id's copies,
+    how many of them are NULL in that column, and the smallest and largest
+    non-NULL text. Exact repeats disagree nowhere and give no row.
+
+    A single grouping by id whose buffer is fixed in size (a count, a
+    minimum and a maximum per column), so it combines map-side before the
+    shuffle and no id's rows are ever gathered in one place.
+    """
+    cols = [c for c in players_raw.columns if c != key]
+    aggs = [F.count(F.lit(1)).alias("copies")]
+    for i, c in enumerate(cols):
+        v = F.col(f"`{c}`")
+        aggs += [F.count(v).alias(f"n{i}"), F.min(v).alias(f"lo{i}"), F.max(v).alias(f"hi{i}")]
+    per_id = players_raw.groupBy(F.col(f"`{key}`").alias("player_Id")).agg(*aggs).where(F.col("copies") >= 2)
+    cells = F.array(
+        *[
+            F.struct(
+                F.lit(c).alias("column_name"),
+                (F.col("copies") - F.col(f"n{i}")).alias("null_copies"),
+                F.col(f"lo{i}").alias("min_value"),
+                F.col(f"hi{i}").alias("max_value"),
+            )
+            for i, c in enumerate(cols)
+        ]
+    )
+    stacked = per_id.select("player_Id", "copies", F.inline(cells))
+    differs = (F.col("min_value") != F.col("max_value")) | (
+        (F.col("null_copies") > 0) & (F.col("null_copies") < F.col("copies"))
+    )
+    return stacked.where(differs).select(
+        "player_Id", "column_name", "copies", "null_copies", "min_value", "max_value"
+    )
+
+
 def duplicate_salary_rows(salaries_raw: DataFrame) -> DataFrame:
     """Raw salary rows occurring more than once (all columns equal, NULL equal to NULL)."""
     cols = list(salaries_raw.columns)

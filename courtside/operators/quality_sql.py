@@ -53,6 +53,20 @@ FROM (SELECT {", ".join(PLAYER_RAW_COLUMNS)}, count(*) AS c FROM players_raw GRO
 GROUP BY id HAVING sum(c) >= 2
 """
 
+def _copy_conflict_rows(columns: tuple[str, ...]) -> str:
+    parts = [
+        f"""SELECT id AS player_Id, '{c}' AS column_name, count(*)::BIGINT AS copies,
+  (count(*) - count("{c}"))::BIGINT AS null_copies, min("{c}") AS min_value, max("{c}") AS max_value
+FROM players_raw GROUP BY id
+HAVING count(*) >= 2 AND count(DISTINCT "{c}") + (count(*) > count("{c}"))::INTEGER > 1"""
+        for c in columns
+    ]
+    return "\nUNION ALL\n".join(parts)
+
+
+# A column disagrees when its distinct values, NULL counted as one more, number two or more.
+PLAYER_COPY_CONFLICTS_SQL = _copy_conflict_rows(tuple(c for c in PLAYER_RAW_COLUMNS if c != "id"))
+
 DUPLICATE_SALARY_ROWS_SQL = f"""
 SELECT {", ".join(SALARY_RAW_COLUMNS)}, count(*)::BIGINT AS copies FROM salaries_raw GROUP BY ALL HAVING count(*) >= 2
 """

@@ -367,6 +367,11 @@ def duplicate_player_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.duplicate_player_ids(read_players_raw(spark, data_dir))
 
 
+def player_copy_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per repeated player id, the raw columns whose copies disagree."""
+    return quality.player_copy_conflicts(read_players_raw(spark, data_dir))
+
+
 def duplicate_salary_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw salary rows present more than once, with their copies."""
     return quality.duplicate_salary_rows(read_salaries_raw(spark, data_dir))
