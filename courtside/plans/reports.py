@@ -7,6 +7,9 @@ copy of each row. Results are read back from what was written.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -43,6 +46,26 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     writer.parquet(path)
 
 
+def write_tables(tables: dict[str, DataFrame], max_parallel: int = 8) -> None:
+    """Write independent tables at once, ``{path: df}``, each replacing earlier contents.
+
+    Each write is its own Spark job; submitting them from parallel threads
+    lets the scheduler run their stages side by side, so the cluster is not
+    left idle while one small job waits between its stages. Any failed
+    write raises once all have finished.
+    """
+    if len(tables) <= 1:
+        for path, df in tables.items():
+            write_table(df, path)
+        return
+    session = next(iter(tables.values())).sparkSession
+    write = inheritable_thread_target(session)(write_table)
+    with ThreadPoolExecutor(max_workers=min(max_parallel, len(tables))) as pool:
+        futures = [pool.submit(write, df, path) for path, df in tables.items()]
+    for f in futures:
+        f.result()
+
+
 def _count_table(spark: SparkSession, path: str, label: str, schema: T.StructType | None = None) -> DataFrame:
     reader = spark.read.schema(schema) if schema is not None else spark.read
     return reader.parquet(path).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(label).alias("section"), "row_count")
@@ -59,8 +82,7 @@ def _stored_inputs(roster: DataFrame, salaries: DataFrame, scratch: str | None)
     if scratch is None:
         return roster, facts
     spark = roster.sparkSession
-    write_table(roster, f"{scratch}/roster")
-    write_table(facts, f"{scratch}/salary_facts")
+    write_tables({f"{scratch}/roster": roster, f"{scratch}/salary_facts": facts})
     return (
         spark.read.schema(roster.schema).parquet(f"{scratch}/roster"),
         spark.read.schema(facts.schema).parquet(f"{scratch}/salary_facts"),
@@ -84,12 +106,8 @@ def team_report(roster: DataFrame, salaries: DataFrame, team: str, out: str, scr
         "salary_per_game": metrics.salary_per_game(roster, facts, cohort),
         "team_cost_per_point": metrics.team_cost_per_point(roster, facts),
     }
-    counts = []
-    for name in TEAM_SECTIONS:
-        path = f"{out}/{name}"
-        df = sections[name]
-        write_table(df, path)
-        counts.append(_count_table(spark, path, name, df.schema))
+    write_tables({f"{out}/{name}": sections[name] for name in TEAM_SECTIONS})
+    counts = [_count_table(spark, f"{out}/{name}", name, sections[name].schema) for name in TEAM_SECTIONS]
     result = counts[0]
     for c in counts[1:]:
         result = result.unionByName(c)
@@ -114,17 +132,17 @@ def team_reports_all_teams(roster: DataFrame, salaries: DataFrame, out: str, scr
         "salary_per_game": metrics.salary_per_game(roster, facts, cohort, by),
     }
     teams = roster.where(F.col("draft_Team").isNotNull()).select("draft_Team").distinct()
+    tagged = {
+        name: sections[name].drop("report_team")
+        if name == "cohort"
+        else sections[name].withColumnRenamed("report_team", "report_draft_Team")
+        for name in PER_TEAM_SECTIONS
+    }
+    write_tables({f"{out}/{name}": tagged[name] for name in PER_TEAM_SECTIONS})
     counts = None
     for name in PER_TEAM_SECTIONS:
-        path = f"{out}/{name}"
-        df = sections[name]
-        if name == "cohort":
-            tagged = df.drop("report_team")
-        else:
-            tagged = df.withColumnRenamed("report_team", "report_draft_Team")
-        write_table(tagged, path)
         key = "draft_Team" if name == "cohort" else "report_draft_Team"
-        written = spark.read.schema(tagged.schema).parquet(path)
+        written = spark.read.schema(tagged[name].schema).parquet(f"{out}/{name}")
         per_team = written.groupBy(F.col(key).alias("draft_Team")).agg(F.count(F.lit(1)).alias("row_count"))
         part = teams.join(per_team, "draft_Team", "left").select(
             "draft_Team", F.lit(name).alias("section"), F.coalesce("row_count", F.lit(0)).cast("long").alias("row_count")
@@ -151,8 +169,7 @@ def split_players(players_raw: DataFrame, kept_path: str, rejected_path: str) ->
     spark = players_raw.sparkSession
     kept = clean_players(players_raw)
     rejected = rejected_player_rows(players_raw)
-    write_table(kept, kept_path)
-    write_table(rejected, rejected_path)
+    write_tables({kept_path: kept, rejected_path: rejected})
     return spark.read.schema(rejected.schema).parquet(rejected_path)
 
 
@@ -161,8 +178,7 @@ def split_salaries(salaries_raw: DataFrame, kept_path: str, rejected_path: str)
     spark = salaries_raw.sparkSession
     kept = clean_salaries(salaries_raw)
     rejected = rejected_salary_rows(salaries_raw)
-    write_table(kept, kept_path)
-    write_table(rejected, rejected_path)
+    write_tables({kept_path: kept, rejected_path: rejected})
     return spark.read.schema(rejected.schema).parquet(rejected_path)
 
 
