@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from courtside.functions.columns import salary_number
+from courtside.functions.columns import lenient_int, rounded_ratio, salary_number
 from courtside.operators.quantiles import nearest_rank_quantiles, rank_descending
 
 # Percentiles reported per season, by output column.
@@ -150,3 +150,63 @@ def salary_histogram_by_season(salaries: DataFrame) -> DataFrame:
     digits = F.length(F.floor(v).cast("decimal(38,0)").cast("string"))
     lower = F.when(v >= 1, F.pow(F.lit(10), digits - 1).cast("long")).otherwise(F.lit(0).cast("long"))
     return nums.groupBy("season_Start", lower.alias("lower_bound")).agg(F.count(F.lit(1)).alias("salary_rows"))
+
+
+# Text form of raw birth dates, such as "March 3, 1990".
+BIRTH_DATE_FORMAT = "MMMM d, yyyy"
+
+
+def birth_dates(players_raw: DataFrame) -> DataFrame:
+    """``(player_Id, born)``: the birth date a player's raw rows agree on.
+
+    Missing or unreadable dates on some copies are ignored; an id whose
+    copies give two different dates is left out, since its age is unknown.
+    """
+    born = F.try_to_date(F.trim(F.col("birth_date")), BIRTH_DATE_FORMAT)
+    per_id = players_raw.groupBy(F.col("id").alias("player_Id")).agg(
+        F.min(born).alias("born"), F.max(born).alias("latest")
+    )
+    return per_id.where(F.col("born") == F.col("latest")).select("player_Id", "born")
+
+
+def season_age(year: str, born: str) -> F.Column:
+    """Age on February 1 of the season starting in ``year``, the season's age by convention."""
+    b = F.col(born)
+    birthday_later = (F.month(b) > 2) | ((F.month(b) == 2) & (F.dayofmonth(b) > 1))
+    return F.col(year) + 1 - F.year(b) - F.when(birthday_later, 1).otherwise(0)
+
+
+def salary_by_age(salaries: DataFrame, players_raw: DataFrame) -> DataFrame:
+    """Per season age: paid player-seasons, salary rows, total pay and mean season pay.
+
+    Salaries are summed per (player, season year) before meeting the birth
+    dates, so the join is between two per-player tables and a player with
+    a great many salary rows is one row per season by then. A player has
+    one season at each age, so ``players`` counts distinct players.
+    ``avg_season_salary`` averages the season totals with numeric pay,
+    rounded half up to cents. Seasons whose start is not a number and
+    players without one agreed birth date are left out.
+    """
+    num = salary_number("salary")
+    seasons = (
+        salaries.select("player_Id", lenient_int("season_Start").alias("year"), num.alias("pay"))
+        .where(F.col("year").isNotNull())
+        .groupBy("player_Id", "year")
+        .agg(F.count(F.lit(1)).alias("rows"), F.sum("pay").alias("pay"))
+    )
+    aged = seasons.join(birth_dates(players_raw), "player_Id", "inner").select(
+        season_age("year", "born").alias("age"), "rows", "pay"
+    )
+    per_age = aged.groupBy("age").agg(
+        F.count(F.lit(1)).alias("players"),
+        F.sum("rows").alias("salary_rows"),
+        F.sum("pay").alias("total_salary"),
+        F.count("pay").alias("paid"),
+    )
+    return per_age.select(
+        F.col("age").cast("int").alias("age"),
+        "players",
+        "salary_rows",
+        "total_salary",
+        rounded_ratio("total_salary", "paid").alias("avg_season_salary"),
+    ).orderBy("age")

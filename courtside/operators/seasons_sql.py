@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from courtside.operators.base_sql import salary_number_sql, with_clean_tables
+from courtside.operators.base_sql import lenient_int_sql, round2_sql, salary_number_sql, with_clean_tables
 
 _TOTALS = f"""totals AS (
   SELECT player_Id, season_Start, count(*)::BIGINT AS salary_rows,
@@ -89,3 +89,26 @@ NUMERIC_TEXT_AGGREGATE_SQL = with_clean_tables(
   sum({salary_number_sql("salary")}) AS sum_salary, avg({salary_number_sql("salary")}) AS avg_salary
 FROM clean_salaries GROUP BY season_Start"""
 )
+
+# Age on February 1 of the season's second year; ids with two different birth dates are left out.
+SALARY_BY_AGE_SQL = with_clean_tables(
+    """SELECT age, count(*)::BIGINT AS players, sum(rows)::BIGINT AS salary_rows, sum(pay) AS total_salary,
+  """ + round2_sql("sum(pay) / count(pay)") + """ AS avg_season_salary
+FROM (
+  SELECT (s.year + 1 - year(b.born)
+          - CASE WHEN month(b.born) > 2 OR (month(b.born) = 2 AND day(b.born) > 1) THEN 1 ELSE 0 END)::INTEGER AS age,
+    s.rows, s.pay
+  FROM (
+    SELECT player_Id, """ + lenient_int_sql("season_Start") + """ AS year, count(*) AS rows,
+      sum(""" + salary_number_sql("salary") + """) AS pay
+    FROM clean_salaries GROUP BY ALL
+  ) s
+  JOIN (
+    SELECT id, min(d) AS born FROM (
+      SELECT id, try_strptime(trim(birth_date), '%B %d, %Y')::DATE AS d FROM players_raw
+    ) GROUP BY id HAVING count(DISTINCT d) = 1
+  ) b ON s.player_Id = b.id
+  WHERE s.year IS NOT NULL
+)
+GROUP BY age ORDER BY age"""
+)

@@ -295,6 +295,11 @@ def player_cumulative_earnings(spark: SparkSession, data_dir: str) -> DataFrame:
     return seasons.player_cumulative_earnings(_salaries(spark, data_dir))
 
 
+def salary_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Salary by player age: paid player-seasons, rows, total and mean season pay per age."""
+    return seasons.salary_by_age(_salaries(spark, data_dir), read_players_raw(spark, data_dir))
+
+
 def season_salary_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every paid player ranked within each season by total salary."""
     return seasons.season_salary_rank(_salaries(spark, data_dir))
