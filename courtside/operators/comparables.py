@@ -23,6 +23,8 @@ COMPARABLE_STATS: tuple[str, ...] = ("career_G", "career_PTS", "career_Ast", "ca
 
 # Players per cube block aimed for when choosing the first cube side.
 _BLOCK_TARGET = 30.0
+# Cube widenings before giving up: after 64 doublings a block spans any finite spread,
+# so running out means non-finite statistics, which is an error, never a partial answer.
 _MAX_ROUNDS = 64
 
 
@@ -151,4 +153,6 @@ def draft_class_comparables(roster: DataFrame, k: int = 3) -> DataFrame:
         )
         if pending.count() == 0:
             break
+    else:
+        raise RuntimeError("comparable search did not settle every player; statistics must be finite")
     return done

@@ -12,10 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Upper bound on propagation rounds; every round either changes a label or stops.
-MAX_ROUNDS = 1_000
-
-
 def team_year_facts(salaries_raw: DataFrame) -> DataFrame:
     """Distinct ``(player_id, team, year)`` of raw rows with an id, a team and a plain integer year."""
     start = F.col("season_start")
@@ -67,13 +63,14 @@ def team_transition_components(salaries_raw: DataFrame) -> DataFrame:
 
     Minimum-label propagation over the undirected move graph: each round a
     team takes the smallest label among itself and its neighbours, until no
-    label changes.
+    label changes. Every round that goes on lowers at least one label, so it
+    ends after at most the graph's diameter plus one rounds.
     """
     nodes = team_year_facts(salaries_raw).select("team").distinct()
     moves = team_transitions(salaries_raw).select(F.col("from_team").alias("a"), F.col("to_team").alias("b"))
     edges = _checkpointed(moves.unionByName(moves.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct())
     labels = _checkpointed(nodes.select(F.col("team"), F.col("team").alias("label")))
-    for _ in range(MAX_ROUNDS):
+    while True:
         offers = edges.join(labels.select(F.col("team").alias("b"), "label"), "b").select(
             F.col("a").alias("team"), "label"
         )
@@ -96,6 +93,8 @@ def teammate_distance(salaries_raw: DataFrame, source: str) -> DataFrame:
     Teammates share a (team, year). The search walks the player-to-team-year
     graph breadth first: each round takes the new players' team-years not yet
     visited and every player in them, so teammates are never listed pairwise.
+    Each round adds at least one player, so the search ends once every
+    reachable player is found.
     """
     member = team_year_facts(salaries_raw)
     member = _checkpointed(member)
@@ -106,7 +105,7 @@ def teammate_distance(salaries_raw: DataFrame, source: str) -> DataFrame:
     frontier = visited
     seen_groups = spark.createDataFrame([], "team string, year int")
     hops = 0
-    while frontier.count() > 0 and hops < MAX_ROUNDS:
+    while frontier.count() > 0:
         hops += 1
         groups = (
             member.join(frontier.select("player_id"), "player_id", "left_semi")
