@@ -187,26 +187,69 @@ def salary_by_age(salaries: DataFrame, players_raw: DataFrame) -> DataFrame:
     rounded half up to cents. Seasons whose start is not a number and
     players without one agreed birth date are left out.
     """
+    aged = season_pay(salaries).join(birth_dates(players_raw), "player_Id", "inner").select(
+        season_age("year", "born").cast("int").alias("age"), "rows", "pay"
+    )
+    return _season_pay_summary(aged, ["age"]).orderBy("age")
+
+
+def season_pay(salaries: DataFrame) -> DataFrame:
+    """``(player_Id, year, rows, pay)``: salary rows and numeric pay per player and season year.
+
+    Salary rows are summed map-side before the shuffle, so a player with a
+    great many rows leaves it as one row per season. Seasons whose start is
+    not a number are left out; ``pay`` is NULL for a season without numeric pay.
+    """
     num = salary_number("salary")
-    seasons = (
+    return (
         salaries.select("player_Id", lenient_int("season_Start").alias("year"), num.alias("pay"))
         .where(F.col("year").isNotNull())
         .groupBy("player_Id", "year")
         .agg(F.count(F.lit(1)).alias("rows"), F.sum("pay").alias("pay"))
     )
-    aged = seasons.join(birth_dates(players_raw), "player_Id", "inner").select(
-        season_age("year", "born").alias("age"), "rows", "pay"
-    )
-    per_age = aged.groupBy("age").agg(
+
+
+def _season_pay_summary(player_seasons: DataFrame, keys: list[str]) -> DataFrame:
+    """Per key: player-seasons, salary rows, total pay and mean season pay to cents."""
+    per_key = player_seasons.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("players"),
         F.sum("rows").alias("salary_rows"),
         F.sum("pay").alias("total_salary"),
         F.count("pay").alias("paid"),
     )
-    return per_age.select(
-        F.col("age").cast("int").alias("age"),
+    return per_key.select(
+        *keys,
         "players",
         "salary_rows",
         "total_salary",
         rounded_ratio("total_salary", "paid").alias("avg_season_salary"),
-    ).orderBy("age")
+    )
+
+
+def draft_round_experience_curve(roster: DataFrame, salaries: DataFrame) -> DataFrame:
+    """Per draft round and years since the draft: player-seasons, rows, total and mean season pay.
+
+    ``years_since_draft`` is the season's start year minus the draft year,
+    so a draftee's first season is usually 0. A player counts once per
+    season whatever the number of roster copies; one whose copies disagree
+    on draft round or year, or lack either, is left out. A player has one
+    season per year, so ``players`` counts distinct players.
+    """
+    drafted = (
+        roster.where(F.col("draft_Round").isNotNull() & F.col("draft_Year").isNotNull())
+        .groupBy("player_Id")
+        .agg(
+            F.min("draft_Round").alias("draft_Round"),
+            F.max("draft_Round").alias("last_round"),
+            F.min("draft_Year").alias("draft_Year"),
+            F.max("draft_Year").alias("last_year"),
+        )
+        .where((F.col("draft_Round") == F.col("last_round")) & (F.col("draft_Year") == F.col("last_year")))
+        .select("player_Id", "draft_Round", "draft_Year")
+    )
+    seasons = season_pay(salaries).join(drafted, "player_Id", "inner").select(
+        "draft_Round", (F.col("year") - F.col("draft_Year")).alias("years_since_draft"), "rows", "pay"
+    )
+    return _season_pay_summary(seasons, ["draft_Round", "years_since_draft"]).orderBy(
+        "draft_Round", "years_since_draft"
+    )

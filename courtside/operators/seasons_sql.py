@@ -112,3 +112,22 @@ FROM (
 )
 GROUP BY age ORDER BY age"""
 )
+
+# Players whose roster copies disagree on draft round or year are left out.
+DRAFT_ROUND_EXPERIENCE_CURVE_SQL = with_clean_tables(
+    """SELECT r.draft_Round, s.year - r.draft_Year AS years_since_draft, count(*)::BIGINT AS players,
+  sum(s.rows)::BIGINT AS salary_rows, sum(s.pay) AS total_salary,
+  """ + round2_sql("sum(s.pay) / count(s.pay)") + """ AS avg_season_salary
+FROM (
+  SELECT player_Id, """ + lenient_int_sql("season_Start") + """ AS year, count(*) AS rows,
+    sum(""" + salary_number_sql("salary") + """) AS pay
+  FROM clean_salaries GROUP BY ALL
+) s
+JOIN (
+  SELECT player_Id, min(draft_Round) AS draft_Round, min(draft_Year) AS draft_Year FROM roster
+  WHERE draft_Round IS NOT NULL AND draft_Year IS NOT NULL
+  GROUP BY player_Id HAVING count(DISTINCT draft_Round) = 1 AND count(DISTINCT draft_Year) = 1
+) r ON s.player_Id = r.player_Id
+WHERE s.year IS NOT NULL
+GROUP BY ALL ORDER BY 1, 2"""
+)

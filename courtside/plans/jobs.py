@@ -300,6 +300,11 @@ def salary_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
     return seasons.salary_by_age(_salaries(spark, data_dir), read_players_raw(spark, data_dir))
 
 
+def draft_round_experience_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean season pay by draft round and years since the draft."""
+    return seasons.draft_round_experience_curve(*_inputs(spark, data_dir))
+
+
 def season_salary_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every paid player ranked within each season by total salary."""
     return seasons.season_salary_rank(_salaries(spark, data_dir))

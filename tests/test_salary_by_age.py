@@ -84,3 +84,21 @@ def test_salary_by_age_matches_direct_count(spark):
     assert (19, 1, 1, 2000.0, 2000.0) in got
     # A season with no numeric pay counts its player and rows but has no mean.
     assert (15, 1, 1, None, None) in got
+
+
+def test_draft_round_curve_counts_each_player_season_once(spark):
+    from courtside.operators.seasons import draft_round_experience_curve
+
+    # Made-up roster: a repeated player, one whose copies disagree on the draft year,
+    # and one without a draft round.
+    roster = spark.createDataFrame(
+        [("a", 1, 2000), ("a", 1, 2000), ("b", 2, 2001), ("b", 2, 2002), ("c", None, 2000)],
+        "player_Id string, draft_Round int, draft_Year int",
+    )
+    salaries = spark.createDataFrame(
+        [("a", "100", "2001", "2000"), ("a", "200", "2002", "2001"), ("a", "200", "2002", "2001"),
+         ("b", "5", "2003", "2002"), ("c", "7", "2001", "2000")],
+        SALARIES,
+    )
+    got = [tuple(r) for r in draft_round_experience_curve(roster, salaries).collect()]
+    assert got == [(1, 0, 1, 1, 100.0, 100.0), (1, 1, 1, 2, 400.0, 400.0)]
