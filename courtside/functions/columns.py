@@ -143,3 +143,18 @@ def half_up_mean_of_cents(cents_sum: str | Column, n: str | Column) -> Column:
 def to_cents(c: str | Column) -> Column:
     """A two-place amount as whole cents."""
     return F.round(_col(c) * 100).cast("long")
+
+
+# Text form of raw birth dates, such as "March 3, 1990".
+BIRTH_DATE_FORMAT = "MMMM d, yyyy"
+
+
+def birth_date(c: str | Column) -> Column:
+    """Raw birth date text as a date; NULL when it does not read as one."""
+    return F.try_to_date(F.trim(_col(c)), BIRTH_DATE_FORMAT)
+
+
+def name_key(c: str | Column) -> Column:
+    """A name for matching: outer white space removed, inner runs made one space, lower case."""
+    stripped = F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    return F.lower(F.regexp_replace(stripped, r"\s+", " "))

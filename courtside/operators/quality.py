@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtside.functions.columns import EXPECTED_POSITIONS, is_decimal_numeral, lenient_int
+from courtside.functions.columns import EXPECTED_POSITIONS, birth_date, is_decimal_numeral, lenient_int, name_key
 from courtside.operators.cleaning import clean_players, clean_salaries
 from courtside.operators.cohorts import history_roster
 from courtside.operators.quantiles import interpolated_median
@@ -146,6 +146,39 @@ def player_copy_conflicts(players_raw: DataFrame, key: str = "id") -> DataFrame:
     )
 
 
+def namesake_player_ids(players_raw: DataFrame) -> DataFrame:
+    """Player ids whose name is shared with another id, and whether the birth date is too.
+
+    Names are compared after white space is tidied and letters are lowered.
+    Per id: its name key, the birth date its copies agree on (NULL when none
+    or two), the ids with that name, and the ids with that name and that
+    birth date (NULL without a date). Two ids sharing both are likely one
+    person whose career was split.
+
+    Each id becomes one row in one aggregation; names and (name, date) pairs
+    are then counted over those rows, and the counts are joined back. No
+    name's ids are ever gathered into one list, however common the name.
+    """
+    born = birth_date("birth_date")
+    key = F.when(F.col("name").isNotNull(), name_key("name"))
+    per_id = (
+        players_raw.groupBy(F.col("id").alias("player_Id"))
+        .agg(F.min(key).alias("name_key"), F.min(born).alias("born"), F.max(born).alias("latest"))
+        .where(F.col("name_key").isNotNull() & (F.col("name_key") != F.lit("")))
+        .select("player_Id", "name_key", F.when(F.col("born") == F.col("latest"), F.col("born")).alias("birth_date"))
+    )
+    names = per_id.groupBy("name_key").agg(F.count(F.lit(1)).alias("ids_with_name")).where(F.col("ids_with_name") >= 2)
+    births = (
+        per_id.where(F.col("birth_date").isNotNull())
+        .groupBy("name_key", "birth_date")
+        .agg(F.count(F.lit(1)).alias("ids_with_name_and_birth_date"))
+    )
+    shared = per_id.join(names, "name_key", "inner")
+    return shared.join(births, ["name_key", "birth_date"], "left").select(
+        "player_Id", "name_key", "birth_date", "ids_with_name", "ids_with_name_and_birth_date"
+    )
+
+
 def duplicate_salary_rows(salaries_raw: DataFrame) -> DataFrame:
     """Raw salary rows occurring more than once (all columns equal, NULL equal to NULL)."""
     cols = list(salaries_raw.columns)

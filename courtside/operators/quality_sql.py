@@ -67,6 +67,29 @@ HAVING count(*) >= 2 AND count(DISTINCT "{c}") + (count(*) > count("{c}"))::INTE
 # A column disagrees when its distinct values, NULL counted as one more, number two or more.
 PLAYER_COPY_CONFLICTS_SQL = _copy_conflict_rows(tuple(c for c in PLAYER_RAW_COLUMNS if c != "id"))
 
+# Ids and their counts found with correlated counts rather than grouping and joining back.
+NAMESAKE_PLAYER_IDS_SQL = r"""
+WITH per_id AS (
+  SELECT id AS player_Id, min(k) AS name_key, min(d) AS born, count(DISTINCT d) AS dates
+  FROM (
+    SELECT id, lower(regexp_replace(regexp_replace(name, '^\s+|\s+$', '', 'g'), '\s+', ' ', 'g')) AS k,
+      try_strptime(trim(birth_date), '%B %d, %Y')::DATE AS d
+    FROM players_raw
+  ) GROUP BY id
+),
+ids AS (
+  SELECT player_Id, name_key, CASE WHEN dates = 1 THEN born END AS birth_date FROM per_id
+  WHERE name_key IS NOT NULL AND name_key <> ''
+)
+SELECT a.player_Id, a.name_key, a.birth_date,
+  (SELECT count(*) FROM ids b WHERE b.name_key = a.name_key)::BIGINT AS ids_with_name,
+  CASE WHEN a.birth_date IS NOT NULL THEN
+    (SELECT count(*) FROM ids b WHERE b.name_key = a.name_key AND b.birth_date = a.birth_date) END::BIGINT
+    AS ids_with_name_and_birth_date
+FROM ids a
+WHERE (SELECT count(*) FROM ids b WHERE b.name_key = a.name_key) >= 2
+"""
+
 DUPLICATE_SALARY_ROWS_SQL = f"""
 SELECT {", ".join(SALARY_RAW_COLUMNS)}, count(*)::BIGINT AS copies FROM salaries_raw GROUP BY ALL HAVING count(*) >= 2
 """

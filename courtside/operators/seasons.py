@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from courtside.functions.columns import lenient_int, rounded_ratio, salary_number
+from courtside.functions.columns import birth_date, lenient_int, rounded_ratio, salary_number
 from courtside.operators.quantiles import nearest_rank_quantiles, rank_descending
 
 # Percentiles reported per season, by output column.
@@ -152,17 +152,13 @@ def salary_histogram_by_season(salaries: DataFrame) -> DataFrame:
     return nums.groupBy("season_Start", lower.alias("lower_bound")).agg(F.count(F.lit(1)).alias("salary_rows"))
 
 
-# Text form of raw birth dates, such as "March 3, 1990".
-BIRTH_DATE_FORMAT = "MMMM d, yyyy"
-
-
 def birth_dates(players_raw: DataFrame) -> DataFrame:
     """``(player_Id, born)``: the birth date a player's raw rows agree on.
 
     Missing or unreadable dates on some copies are ignored; an id whose
     copies give two different dates is left out, since its age is unknown.
     """
-    born = F.try_to_date(F.trim(F.col("birth_date")), BIRTH_DATE_FORMAT)
+    born = birth_date("birth_date")
     per_id = players_raw.groupBy(F.col("id").alias("player_Id")).agg(
         F.min(born).alias("born"), F.max(born).alias("latest")
     )

@@ -382,6 +382,11 @@ def player_copy_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.player_copy_conflicts(read_players_raw(spark, data_dir))
 
 
+def namesake_player_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Player ids sharing a name with another id, and whether they share a birth date too."""
+    return quality.namesake_player_ids(read_players_raw(spark, data_dir))
+
+
 def duplicate_salary_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw salary rows present more than once, with their copies."""
     return quality.duplicate_salary_rows(read_salaries_raw(spark, data_dir))

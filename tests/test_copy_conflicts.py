@@ -50,3 +50,29 @@ def test_conflicts_match_brute_force(spark):
 def test_conflict_columns(spark):
     df = player_copy_conflicts(spark.createDataFrame(ROWS, SCHEMA))
     assert df.columns == ["player_Id", "column_name", "copies", "null_copies", "min_value", "max_value"]
+
+
+def test_namesakes_tidy_names_and_count_shared_birth_dates(spark):
+    from courtside.operators.quality import namesake_player_ids
+
+    # Made-up players: one name written three ways, a repeated id, an id whose copies
+    # disagree on the birth date, a blank name and a missing name.
+    rows = [
+        ("x1", "  Zoë   Ann ", "March 3, 1990"),
+        ("x2", "zoë ann", "March 3, 1990"),
+        ("x2", "zoë ann", None),
+        ("x3", "ZOË ANN", "April 4, 1991"),
+        ("x4", "Zoë Ann", "May 5, 1992"),
+        ("x4", "Zoë Ann", "May 6, 1992"),
+        ("y1", "   ", "March 3, 1990"),
+        ("y2", None, "March 3, 1990"),
+        ("z1", "Solo Name", None),
+    ]
+    df = spark.createDataFrame(rows, "id string, name string, birth_date string")
+    got = {(r[0], r[1], str(r[2]), r[3], r[4]) for r in namesake_player_ids(df).collect()}
+    assert got == {
+        ("x1", "zoë ann", "1990-03-03", 4, 2),
+        ("x2", "zoë ann", "1990-03-03", 4, 2),
+        ("x3", "zoë ann", "1991-04-04", 4, 1),
+        ("x4", "zoë ann", "None", 4, None),
+    }
