@@ -129,15 +129,26 @@ def draft_class_comparables(roster: DataFrame, k: int = 3) -> DataFrame:
         "h0", F.pow(F.lit(_BLOCK_TARGET / 81.0) / F.col("year_players"), F.lit(0.25)) * 2.5
     )
     players = players.checkpoint(eager=True)
+    # Candidates: of players with identical statistics in a year, only the k + 1 smallest
+    # ids can ever be chosen (ties go to the smaller id, and one may be the query itself),
+    # so a crowd of identical players costs work linear in its size, not quadratic.
+    same_point = Window.partitionBy("draft_Year", *[f"z{i}" for i in range(len(COMPARABLE_STATS))]).orderBy(
+        "player_Id"
+    )
+    candidates = (
+        players.withColumn("_n", F.row_number().over(same_point))
+        .where(F.col("_n") <= k + 1)
+        .drop("_n")
+        .checkpoint(eager=True)
+    )
     spark = roster.sparkSession
     schema = "player_Id string, rank int, comparable_Id string, distance double"
     done = spark.createDataFrame([], schema)
     pending = players.select("player_Id").withColumn("round", F.lit(0))
     for step in range(_MAX_ROUNDS):
         scale = F.lit(float(2**step))
-        sized = players.withColumn("h", F.col("h0") * scale)
-        queries = sized.join(pending.select("player_Id"), "player_Id", "left_semi")
-        ranked = _search_round(queries, sized, k).checkpoint(eager=True)
+        queries = players.withColumn("h", F.col("h0") * scale).join(pending.select("player_Id"), "player_Id", "left_semi")
+        ranked = _search_round(queries, candidates.withColumn("h", F.col("h0") * scale), k).checkpoint(eager=True)
         found = ranked.where(F.col("settled") & (F.col("rank") <= k)).select(
             "player_Id", F.col("rank").cast("int").alias("rank"), "comparable_Id", "distance"
         )

@@ -48,3 +48,17 @@ def test_ties_and_small_years(spark):
     assert ("a", 1, "b") in got and ("a", 2, "c") in got and ("a", 3, "d") in got
     assert not any(r[0] == "e" for r in got)
     assert ("f", 1, "g") in got and ("g", 1, "f") in got
+
+
+def test_crowd_of_identical_players(spark):
+    # Made-up players: twelve with identical statistics, so only the smallest ids can be
+    # chosen among them, and two others close by in the same year.
+    rows = [(f"p{i:02d}", 1990, 20, 4.0, 1.0, 2.0) for i in range(12)]
+    rows += [("q1", 1990, 21, 4.0, 1.0, 2.0), ("q2", 1990, 400, 20.0, 6.0, 9.0)]
+    roster = spark.createDataFrame(
+        rows, "player_Id string, draft_Year int, career_G int, career_PTS double, career_Ast double, career_TRB double"
+    )
+    expected = _brute_force(comparable_players(roster).collect())
+    got = {(r[0], r[1], r[2], round(r[3], 9)) for r in draft_class_comparables(roster).collect()}
+    assert got == expected
+    assert ("p05", 1, "p00") in {r[:3] for r in got}
