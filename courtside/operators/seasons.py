@@ -83,6 +83,35 @@ def season_salary_rank(salaries: DataFrame) -> DataFrame:
     )
 
 
+def season_salary_gini(salaries: DataFrame) -> DataFrame:
+    """Per season: paid players, their total pay and the Gini coefficient of player season pay.
+
+    With pay sorted ascending as x_1..x_n, Gini = sum((2i - n - 1) x_i) / (n sum x),
+    0 when everyone is paid the same and NULL when the total is 0. Ranks
+    come from the bucketed ranking, so no season is sorted in one task;
+    equal pay is then taken as one block per (season, value): a block of
+    t rows at descending rank r holds ascending places n - r - t + 2 to
+    n - r + 1 and adds t (n - 2r + 2 - t) x, whatever order its rows take.
+    """
+    totals = player_season_totals(salaries).where(F.col("total_salary").isNotNull())
+    ranked = rank_descending(totals.select("season_Start", "player_Id", "total_salary"), ["season_Start"], "total_salary")
+    blocks = ranked.groupBy("season_Start", "total_salary").agg(
+        F.count(F.lit(1)).alias("t"), F.min("rank").alias("r"), F.max("group_rows").alias("n")
+    )
+    x, t, r, n = F.col("total_salary"), F.col("t"), F.col("r"), F.col("n")
+    per_season = blocks.groupBy("season_Start").agg(
+        F.sum("t").alias("players"),
+        F.sum(t * x).alias("total_salary"),
+        F.sum(t * (n - 2 * r + 2 - t) * x).alias("weighted"),
+    )
+    return per_season.select(
+        "season_Start",
+        "players",
+        "total_salary",
+        F.try_divide(F.col("weighted"), F.col("players") * F.col("total_salary")).alias("gini"),
+    )
+
+
 def player_career_span(salaries: DataFrame) -> DataFrame:
     """Per player: first and last season, seasons present, gaps and salary rows.
 

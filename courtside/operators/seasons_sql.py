@@ -131,3 +131,18 @@ JOIN (
 WHERE s.year IS NOT NULL
 GROUP BY ALL ORDER BY 1, 2"""
 )
+
+# Gini from ascending row numbers; tied values give the same sum in any order.
+SEASON_SALARY_GINI_SQL = with_clean_tables(
+    """SELECT season_Start, count(*)::BIGINT AS players, sum(total_salary) AS total_salary,
+  CASE WHEN sum(total_salary) <> 0
+    THEN sum((2 * i - n - 1) * total_salary) / (max(n) * sum(total_salary)) END AS gini
+FROM (
+  SELECT season_Start, total_salary,
+    row_number() OVER (PARTITION BY season_Start ORDER BY total_salary, player_Id) AS i,
+    count(*) OVER (PARTITION BY season_Start) AS n
+  FROM totals WHERE total_salary IS NOT NULL
+)
+GROUP BY season_Start""",
+    _TOTALS,
+)

@@ -305,6 +305,11 @@ def draft_round_experience_curve(spark: SparkSession, data_dir: str) -> DataFram
     return seasons.draft_round_experience_curve(*_inputs(spark, data_dir))
 
 
+def season_salary_gini(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per season: paid players, total pay and the Gini coefficient of their season pay."""
+    return seasons.season_salary_gini(_salaries(spark, data_dir))
+
+
 def season_salary_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every paid player ranked within each season by total salary."""
     return seasons.season_salary_rank(_salaries(spark, data_dir))
