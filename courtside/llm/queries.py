@@ -11,6 +11,7 @@ from courtside.llm import (
     fingerprints,
     language_id,
     license_scan,
+    near_duplicates,
     quality_thresholds,
     sentencepiece_ids,
     source_mixing,
@@ -34,6 +35,11 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     return fingerprints.fingerprint_documents(read_documents(spark, folder))
 
 
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near copies of every document, and the one document to keep of each."""
+    return near_duplicates.near_duplicates(read_documents(spark, folder))
+
+
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every document."""
     return language_id.identify_languages(read_documents(spark, folder))
