@@ -63,35 +63,42 @@ def _table(model: bytes) -> ChunkTable:
     return ChunkTable(segment, _word_starts)
 
 
-def encoded(text: Column, model_file: str, ends: bool = True) -> Column:
-    """Ids of the text as packed little-endian unsigned 32-bit integers.
+def _texts_to_ids(model: bytes, texts: pa.Array) -> Iterator[np.ndarray]:
+    """Ids of each text between the begin and end ids."""
+    processor = _processor(model)
+    begin, end = [processor.bos_id()], [processor.eos_id()]
+    for part in slices(texts):
+        # The processor reads a written marker as a space, and starts every text but the empty one with a marker.
+        for ids in _table(model).ids([text and " " + text.replace(MARK, " ") for text in part]):
+            yield np.concatenate((begin, ids, end)).astype("<u4")
 
-    NULL counts as the empty text. With ``ends`` the begin and end ids
-    enclose the text's own. The model file is read here and travels with the
-    job, so executors need no copy of it.
-    """
+
+def _model(model_file: str) -> bytes:
     with open(model_file, "rb") as f:
         model = f.read()
     _check(model)
+    return model
+
+
+def encoded(text: Column, model_file: str) -> Column:
+    """Ids of the text, begin and end ids included, as packed little-endian unsigned 32-bit integers.
+
+    NULL counts as the empty text. The model file is read here and travels
+    with the job, so executors need no copy of it.
+    """
+    model = _model(model_file)
 
     @F.arrow_udf("binary")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        processor = _processor(model)
-        table = _table(model)
-        begin, end = ([x] if ends else [] for x in (processor.bos_id(), processor.eos_id()))
         for texts in batches:
-            # The processor reads a written marker as a space, and starts every text but the empty one with a marker.
-            marked = ([text and " " + text.replace(MARK, " ") for text in part] for part in slices(texts))
-            found = (ids for part in marked for ids in table.ids(part))
-            yield pa.array((np.concatenate((begin, ids, end)).astype("<u4").tobytes() for ids in found), pa.binary())
+            yield pa.array((ids.tobytes() for ids in _texts_to_ids(model, texts)), pa.binary())
 
     return encode(text)
 
 
 def decoded(ids: Column, model_file: str) -> Column:
     """The text of packed ids; begin and end ids leave nothing. NULL stays NULL."""
-    with open(model_file, "rb") as f:
-        model = f.read()
+    model = _model(model_file)
 
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -103,6 +110,25 @@ def decoded(ids: Column, model_file: str) -> Column:
     return decode(ids)
 
 
+def round_trip(text: Column, model_file: str) -> Column:
+    """A struct of the text's packed ``ids`` and the text ``decoded`` from them, made in one pass."""
+    model = _model(model_file)
+
+    @F.arrow_udf("ids binary, decoded string")
+    def convert(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        decode = _processor(model).decode
+        for texts in batches:
+            both = [(ids.tobytes(), decode(ids.tolist())) for ids in _texts_to_ids(model, texts)]
+            columns = [pa.array((x[i] for x in both), kind) for i, kind in enumerate((pa.binary(), pa.string()))]
+            yield pa.StructArray.from_arrays(columns, ["ids", "decoded"])
+
+    return convert(text)
+
+
+def _count(ids: str) -> Column:
+    return (F.octet_length(ids) / 4).cast("long").alias("n_tokens")
+
+
 def encode_documents(docs: DataFrame, model_file: str) -> DataFrame:
     """Per document: ``doc_id``, ``ids`` (packed, with begin and end ids) and ``n_tokens``.
 
@@ -111,16 +137,12 @@ def encode_documents(docs: DataFrame, model_file: str) -> DataFrame:
     empty result.
     """
     tokens = docs.select("doc_id", encoded(F.col("text"), model_file).alias("ids"))
-    return tokens.select("doc_id", "ids", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"))
+    return tokens.select("doc_id", "ids", _count("ids"))
 
 
 def token_digests(docs: DataFrame, model_file: str) -> DataFrame:
     """Encode and decode every document; return token counts and digests of ids and decoded text."""
-    tokens = encode_documents(docs, model_file)
-    back = tokens.withColumn("decoded", decoded(F.col("ids"), model_file))
-    return back.select(
-        "doc_id",
-        "n_tokens",
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+    both = docs.select("doc_id", round_trip(F.col("text"), model_file).alias("both")).select("doc_id", "both.*")
+    return both.select(
+        "doc_id", _count("ids"), F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
     )
