@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtside.llm.components import connected_components
+from courtside.llm.run_hashes import RunHashes, mixed
 from courtside.llm.text import slices
 from courtside.session import ensure_checkpoint_dir
 
@@ -45,32 +46,12 @@ ESTIMATE = 0.60
 #: Most documents on each side of a comparison.
 BLOCK = 256
 
-_MIX = [np.uint64(x) for x in (0xBF58476D1CE4E5B9, 0x94D049BB133111EB)]
-
-
-def _mixed(x: np.ndarray) -> np.ndarray:
-    """Spread a hash over all 64 bits."""
-    x = (x ^ (x >> np.uint64(30))) * _MIX[0]
-    x = (x ^ (x >> np.uint64(27))) * _MIX[1]
-    return x ^ (x >> np.uint64(31))
-
-
 @cache
-def _constants() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Random codes of the 256 bytes, factors of the words in a shingle, and odd factors of the hash functions."""
+def _constants() -> tuple[np.ndarray, np.ndarray]:
+    """Random odd factors of the words in a shingle, and of the hash functions."""
     random = np.random.default_rng(5)
     draw = lambda n: random.integers(0, 2**64, n, "u8")
-    return draw(256), draw(SHINGLE) | np.uint64(1), draw(BANDS * ROWS) | np.uint64(1)
-
-
-@cache
-def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of an odd base and of its inverse modulo 2**64."""
-    base = 0x9E3779B97F4A7C15 | 3
-    factors = np.empty((2, n), "u8")
-    factors[0], factors[1] = np.uint64(base), np.uint64(pow(base, -1, 2**64))
-    factors[:, 0] = 1
-    return tuple(np.multiply.accumulate(factors, axis=1))
+    return draw(SHINGLE) | np.uint64(1), draw(BANDS * ROWS) | np.uint64(1)
 
 
 def shingle_sets(texts: list[str]) -> Iterator[np.ndarray]:
@@ -79,28 +60,26 @@ def shingle_sets(texts: list[str]) -> Iterator[np.ndarray]:
     A text with fewer words than a shingle has all of them as its only one;
     a text without words has none.
     """
-    codes, factors, _ = _constants()
+    factors, _ = _constants()
     encoded = [text.encode().lower() + b" " for text in texts]
     data = np.frombuffer(b"".join(encoded), "u1")
     ends = np.cumsum([len(x) for x in encoded])
-    power, inverse = (x[: len(data)] for x in _powers(1 << max(16, len(data).bit_length())))
     space = (data == 32) | ((data >= 9) & (data <= 13))
     starts = np.flatnonzero(~space & np.concatenate(([True], space[:-1])))
     stops = np.flatnonzero(space & np.concatenate(([False], ~space[:-1])))
-    sums = np.concatenate((np.zeros(1, "u8"), np.cumsum(codes[data] * power, dtype="u8")))
-    words = _mixed((sums[stops] - sums[starts]) * inverse[starts])
+    words = RunHashes(data).between(starts, stops)
     counts = np.diff(np.searchsorted(starts, ends), prepend=0)
     n = max(0, len(words) - SHINGLE + 1)
     shingles = np.zeros(n, "u8")
     for i, factor in enumerate(factors):
         shingles += words[i : i + n] * factor
-    shingles = _mixed(shingles)
+    shingles = mixed(shingles)
     first = 0
     for count in counts.tolist():
         if count >= SHINGLE:
             yield np.unique(shingles[first : first + count - SHINGLE + 1])
         elif count:
-            yield _mixed((words[first : first + count] * factors[:count]).sum(dtype="u8", keepdims=True) + np.uint64(count))
+            yield mixed((words[first : first + count] * factors[:count]).sum(dtype="u8", keepdims=True) + np.uint64(count))
         else:
             yield shingles[:0]
         first += count
@@ -108,7 +87,7 @@ def shingle_sets(texts: list[str]) -> Iterator[np.ndarray]:
 
 def registers(shingles: np.ndarray) -> np.ndarray:
     """The least hash of a set under each function, as leading zeros and the ``MANTISSA`` bits after the first one."""
-    least = np.array([(shingles * factor).min() for factor in _constants()[2]], "u8")
+    least = np.array([(shingles * factor).min() for factor in _constants()[1]], "u8")
     zeros = 63 - np.floor(np.log2(np.maximum(least, 1).astype("f8"))).astype("i8").clip(0, 63)
     after = (least << (zeros + 1).clip(0, 63).astype("u8")) >> np.uint64(64 - MANTISSA)
     return (np.minimum(zeros, 63) << MANTISSA | after.astype("i8")).astype("<u2")
@@ -255,3 +234,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     return signed.join(classes, "key", "left").select(
         "doc_id", "n_shingles", own.alias("component_id"), F.coalesce(F.col("doc_id") == own, F.lit(False)).alias("kept")
     )
+
+
+def one_of_each(docs: DataFrame) -> DataFrame:
+    """The documents that stand for their groups of near copies, one row each, with all columns."""
+    kept = near_duplicates(docs).where("kept").select("doc_id")
+    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)

@@ -13,6 +13,7 @@ from courtside.llm import (
     license_scan,
     near_duplicates,
     quality_thresholds,
+    repeated_passages,
     sentencepiece_ids,
     source_mixing,
     token_files,
@@ -45,6 +46,11 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     return language_id.identify_languages(read_documents(spark, folder))
 
 
+def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the passages that stand earlier in the corpus."""
+    return repeated_passages.passage_digests(read_documents(spark, folder))
+
+
 def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Write the corpus as token files and list every document as read back from them."""
     return token_files.stored_tokens(read_documents(spark, folder), tokenizer_path("byte_bpe_50k.json"))

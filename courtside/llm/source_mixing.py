@@ -17,6 +17,9 @@ from courtside.session import ensure_checkpoint_dir
 
 LEVELS = ("domain", "lang", "source")
 
+#: Up to so many leaves, of about 100 bytes each, the plan is sent to all executors.
+BROADCAST_LEAVES = 100_000
+
 #: The order of an epoch has 63 bits; its upper bits place a document in one of 4096 ranges.
 RANGE_SHIFT = 51
 
@@ -127,7 +130,9 @@ def with_copies(
     counted = labelled.select("_path.*", "doc_id", n_tokens).where("n_tokens > 0").checkpoint()
     plan = mixing_plan(counted, F.sum("tokens") * budget_share, weights or {}, max_epochs, seed)
     plan = plan.select(F.struct(*LEVELS).alias("_path"), F.struct("epochs", "cut").alias("_plan"))
-    placed = labelled.join(plan, "_path", "left")
+    # The plan has a row for each leaf; texts stay where they are unless there are very many.
+    small = plan.count() <= BROADCAST_LEAVES
+    placed = labelled.join(F.broadcast(plan) if small else plan, "_path", "left")
     extra = _order(seed, F.col("_plan.epochs"), F.col("doc_id")) <= F.col("_plan.cut")
     copies = F.col("_plan.epochs") + F.when(extra, 1).otherwise(0)
     readable = F.btrim(whole_text(), F.lit(" \t\n\x0b\f\r")) != ""
