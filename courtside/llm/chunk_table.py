@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Most characters that a table may hold between two calls, each chunk counting 30 besides its own.
-TABLE_SIZE = 10_000_000
+TABLE_SIZE = 6_000_000
 
 
 class ChunkTable:

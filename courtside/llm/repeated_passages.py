@@ -39,7 +39,7 @@ BLOCK = 20_000
 PLACE = np.uint64((1 << 24) - 1)
 
 #: Bytes of text that are hashed at once.
-SLICE = 2_000_000
+SLICE = 500_000
 
 
 def _least(hashes: np.ndarray, width: int) -> np.ndarray:
@@ -105,22 +105,43 @@ def _filed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["key", "content", "doc_id", "start", "n", "again"])
 
 
-def repeated_runs(texts: DataFrame) -> DataFrame:
-    """Runs whose hash stands elsewhere too, listed by document as ``marks``.
+def repeated_runs(texts: DataFrame, folder: str) -> DataFrame:
+    """Runs that repeat something or may do so, listed by document as ``marks``.
 
     ``parts`` is 0 for a run whose whole text was seen before. For others it
-    says among how many tasks the comparison of its windows is split.
+    says among how many tasks the comparison of its windows is split. The
+    runs found are kept in ``folder``.
     """
     filed = texts.mapInArrow(_filed, "key long, content long, doc_id long, start int, n int, again boolean")
     place = F.struct("doc_id", "start")
     order = Window.partitionBy("key").orderBy("content", "doc_id", "start")
     alone = ~F.col("again") & F.lag("key").over(order).isNull() & F.lead("key").over(order).isNull()
     first = F.first(place).over(Window.partitionBy("key", "content").orderBy("doc_id", "start"))
-    found = filed.withColumn("alone", alone).withColumn("seen", first < place).where("not alone").drop("alone", "again", "content").checkpoint()
-    groups = found.where("not seen").groupBy("key").count().where(F.col("count") > BLOCK)
-    parts = F.when(F.col("seen"), 0).otherwise(F.coalesce(F.ceil(F.col("count") / BLOCK), F.lit(1))).cast("int")
+    found = filed.withColumn("alone", alone).withColumn("seen", first < place).where("not alone").drop("alone", "content")
+    found.write.parquet(f"{folder}/runs")
+    found = texts.sparkSession.read.parquet(f"{folder}/runs")
+    # Of a hash with one text only, the first copy repeats nothing unless it repeats itself.
+    several = found.where("not seen").groupBy("key").count().where("count > 1")
+    found = found.join(several, "key", "left").where("seen or again or count is not null")
+    parts = F.when(F.col("seen"), 0).otherwise(F.ceil(F.coalesce("count", F.lit(1)) / BLOCK)).cast("int")
     mark = F.struct("start", "n", "key", parts.alias("parts"))
-    return found.join(groups, "key", "left").groupBy("doc_id").agg(F.collect_list(mark).alias("marks"))
+    return found.groupBy("doc_id").agg(F.collect_list(mark).alias("marks"))
+
+
+@F.arrow_udf("binary")
+def _packed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """Texts compressed, since they travel more than once."""
+    import zstandard
+
+    compress = zstandard.ZstdCompressor(level=3).compress
+    for texts in batches:
+        yield pa.array((compress(text.as_py().encode()) for text in texts), pa.binary())
+
+
+def _unpack(packed: pa.Scalar) -> bytes:
+    import zstandard
+
+    return zstandard.ZstdDecompressor().decompress(packed.as_py())
 
 
 def _windows_to_compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -128,7 +149,7 @@ def _windows_to_compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
     for batch in batches:
         rows = []
         for doc_id, text, marks in zip(*(batch[c] for c in ("doc_id", "text", "marks"))):
-            data = text.as_py().encode()
+            data = _unpack(text)
             for m in marks.as_py():
                 run = data[m["start"] : m["start"] + m["n"] + LENGTH - 1]
                 rows += [(m["key"], part, m["parts"], doc_id.as_py(), m["start"], run) for part in range(m["parts"])]
@@ -139,7 +160,7 @@ def _windows_to_compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
 
 def _seen_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Of runs in order of place, the windows whose text an earlier run of the group, or the run itself, has before."""
-    group, seen = None, set()
+    group, seen, last = None, set(), None
     for batch in batches:
         found = []
         data = b"".join(batch["run"].to_pylist())
@@ -149,8 +170,9 @@ def _seen_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             *(batch[c].to_pylist() for c in ("key", "part", "parts", "doc_id", "start")), pa.compute.binary_length(batch["run"]).to_pylist()
         ):
             if group != (key, part):
-                group, seen = (key, part), set()
-            for i, window in enumerate(hashes[at : at + size - LENGTH + 1].tolist()):
+                group, seen, last = (key, part), set(), None
+            again, last = last == (doc_id, start), (doc_id, start)  # a repeated row
+            for i, window in enumerate([] if again else hashes[at : at + size - LENGTH + 1].tolist()):
                 if window % parts == part:
                     place = (doc_id, start + i)
                     if window in seen:
@@ -166,7 +188,7 @@ def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = []
         for doc_id, text, marks, windows in zip(*(batch[c] for c in ("doc_id", "text", "marks", "windows"))):
-            data = np.frombuffer(text.as_py().encode(), "u1")
+            data = np.frombuffer(_unpack(text), "u1")
             edges = np.zeros(len(data) + 1, "i8")
             for m in marks.as_py():
                 if not m["parts"]:
@@ -193,11 +215,12 @@ def shortened_texts(docs: DataFrame) -> DataFrame:
     ensure_checkpoint_dir(spark)
     texts = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null and text is not null")
     folder = work_folder(spark, "repeated-passages")
-    texts.join(repeated_runs(texts), "doc_id").write.parquet(f"{folder}/texts")
+    packed = texts.select("doc_id", _packed("text").alias("text"))
+    packed.join(repeated_runs(texts, folder), "doc_id").write.parquet(f"{folder}/texts")
     held = spark.read.parquet(f"{folder}/texts")
 
     compared = held.mapInArrow(_windows_to_compare, "key long, part int, parts int, doc_id long, start int, run binary")
-    compared = compared.dropDuplicates(["key", "part", "doc_id", "start"]).repartition("key", "part").sortWithinPartitions("key", "part", "doc_id", "start")
+    compared = compared.repartition("key", "part").sortWithinPartitions("key", "part", "doc_id", "start")
     windows = compared.mapInArrow(_seen_windows, "doc_id long, window int").groupBy("doc_id").agg(F.collect_list("window").alias("windows"))
     shortened = held.join(windows, "doc_id", "left").mapInArrow(_without, "doc_id long, kept binary, n_removed long, n_spans long")
     return shortened.where("n_removed > 0").dropDuplicates(["doc_id"])

@@ -34,7 +34,7 @@ def utf8_bytes(text: Column) -> Column:
     return F.octet_length(text).cast("long")
 
 
-def slices(texts: pa.Array, characters: int = 1_000_000) -> Iterator[list[str]]:
+def slices(texts: pa.Array, characters: int = 500_000) -> Iterator[list[str]]:
     """Successive texts in lists of about so many characters, to bound what a task unpacks at once; NULL is empty."""
     part, held = [], 0
     for text in texts:
@@ -45,3 +45,4 @@ def slices(texts: pa.Array, characters: int = 1_000_000) -> Iterator[list[str]]:
             part, held = [], 0
     if part:
         yield part
+    pa.default_memory_pool().release_unused()
