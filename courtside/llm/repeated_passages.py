@@ -128,7 +128,6 @@ def repeated_runs(texts: DataFrame, folder: str) -> DataFrame:
     return found.groupBy("doc_id").agg(F.collect_list(mark).alias("marks"))
 
 
-@F.arrow_udf("binary")
 def _packed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     """Texts compressed, since they travel more than once."""
     import zstandard
@@ -215,7 +214,7 @@ def shortened_texts(docs: DataFrame) -> DataFrame:
     ensure_checkpoint_dir(spark)
     texts = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null and text is not null")
     folder = work_folder(spark, "repeated-passages")
-    packed = texts.select("doc_id", _packed("text").alias("text"))
+    packed = texts.select("doc_id", F.arrow_udf(_packed, "binary")("text").alias("text"))
     packed.join(repeated_runs(texts, folder), "doc_id").write.parquet(f"{folder}/texts")
     held = spark.read.parquet(f"{folder}/texts")
 
