@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from courtside.llm.components import connected_components
 from courtside.llm.run_hashes import RunHashes, mixed
-from courtside.llm.text import slices
+from courtside.llm.text import pieces, slices
 from courtside.session import ensure_checkpoint_dir
 
 SHINGLE = 5
@@ -150,7 +150,7 @@ def links_within(members: DataFrame, compare: Callable[[list[bytes]], np.ndarray
                 if links:
                     yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*links)], ["a", "b"])
 
-        for batch in batches:
+        for batch in pieces(batches):
             columns = [batch[c].to_pylist() for c in ("group", "i", "j", "id", "data")]
             for group, i, j, node, data in zip(*columns):
                 if cell != (group, i, j):

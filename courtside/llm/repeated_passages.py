@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtside.llm.run_hashes import RunHashes
-from courtside.llm.text import SPACE, whole_text
+from courtside.llm.text import SPACE, pieces, whole_text
 from courtside.session import ensure_checkpoint_dir, work_folder
 
 LENGTH = 100
@@ -145,7 +145,7 @@ def _unpack(packed: pa.Scalar) -> bytes:
 
 def _windows_to_compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The text of each first run, once for each part of its group."""
-    for batch in batches:
+    for batch in pieces(batches):
         rows = []
         for doc_id, text, marks in zip(*(batch[c] for c in ("doc_id", "text", "marks"))):
             data = _unpack(text)
@@ -184,7 +184,7 @@ def _seen_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """What is left of each text, with the number of bytes and runs removed."""
-    for batch in batches:
+    for batch in pieces(batches):
         rows = []
         for doc_id, text, marks, windows in zip(*(batch[c] for c in ("doc_id", "text", "marks", "windows"))):
             data = np.frombuffer(_unpack(text), "u1")

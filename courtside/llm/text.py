@@ -46,3 +46,11 @@ def slices(texts: pa.Array, characters: int = 500_000) -> Iterator[list[str]]:
     if part:
         yield part
     pa.default_memory_pool().release_unused()
+
+
+def pieces(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, for steps that unpack a batch into Python objects."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+        pa.default_memory_pool().release_unused()
