@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from courtside.llm.text import send_few_rows, slices
+
 #: Label of a document without any letter.
 UNDETERMINED = "und"
 
@@ -69,13 +71,14 @@ def language_profiles(docs: DataFrame) -> dict[str, list[int]]:
         for batch in batches:
             for lang in batch["lang"].unique():
                 texts = batch["text"].filter(pa.compute.equal(batch["lang"], lang))
-                for start in range(0, len(texts), 256):
-                    codes, counts = np.unique(ngrams("\n".join(texts[start : start + 256].to_pylist())), return_counts=True)
+                for part in slices(texts):
+                    codes, counts = np.unique(ngrams("\n".join(part)), return_counts=True)
                     yield pa.RecordBatch.from_arrays(
                         [pa.repeat(lang, len(codes)), pa.array(codes.astype("i8")), pa.array(counts.astype("i8"))],
                         ["lang", "gram", "n"],
                     )
 
+    send_few_rows(docs)
     labelled = docs.select("lang", "text").where("lang is not null and text is not null")
     counted = labelled.mapInArrow(count, "lang string, gram long, n long")
     totals = counted.groupBy("lang", "gram").agg(F.sum("n").alias("n"))

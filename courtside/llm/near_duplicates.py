@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from courtside.llm.components import connected_components
 from courtside.llm.run_hashes import RunHashes, mixed
-from courtside.llm.text import pieces, slices
+from courtside.llm.text import pieces, send_few_rows, slices
 from courtside.session import ensure_checkpoint_dir
 
 SHINGLE = 5
@@ -210,6 +210,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     are never kept.
     """
     ensure_checkpoint_dir(docs.sparkSession)
+    send_few_rows(docs)
     signed = _signed(docs).checkpoint()
     nodes = signed.where("key is not null and doc_id is not null")
     nodes = nodes.groupBy("key", "registers").agg(F.min("doc_id").alias("id")).checkpoint()

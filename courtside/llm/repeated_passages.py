@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtside.llm.run_hashes import RunHashes
-from courtside.llm.text import SPACE, pieces, whole_text
+from courtside.llm.text import SPACE, pieces, send_few_rows, whole_text
 from courtside.session import ensure_checkpoint_dir, work_folder
 
 LENGTH = 100
@@ -212,6 +212,7 @@ def shortened_texts(docs: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
+    send_few_rows(docs)
     texts = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null and text is not null")
     folder = work_folder(spark, "repeated-passages")
     packed = texts.select("doc_id", F.arrow_udf(_packed, "binary")("text").alias("text"))

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtside.llm.chunk_table import ChunkTable
-from courtside.llm.text import slices
+from courtside.llm.text import send_few_rows, slices
 
 MARK = "▁"
 
@@ -136,12 +136,14 @@ def encode_documents(docs: DataFrame, model_file: str) -> DataFrame:
     without ``doc_id`` are encoded like any other; an empty table gives an
     empty result.
     """
+    send_few_rows(docs)
     tokens = docs.select("doc_id", encoded(F.col("text"), model_file).alias("ids"))
     return tokens.select("doc_id", "ids", _count("ids"))
 
 
 def token_digests(docs: DataFrame, model_file: str) -> DataFrame:
     """Encode and decode every document; return token counts and digests of ids and decoded text."""
+    send_few_rows(docs)
     both = docs.select("doc_id", round_trip(F.col("text"), model_file).alias("both")).select("doc_id", "both.*")
     return both.select(
         "doc_id", _count("ids"), F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")

@@ -19,6 +19,17 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/documents.parquet")
 
 
+#: Most rows sent to Python at once; Spark's own default suits short rows.
+BATCH_ROWS = 1_000
+
+
+def send_few_rows(df: DataFrame) -> None:
+    """Have the session send whole texts to Python in small batches, which bounds the memory of both sides."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(df.sparkSession.conf.get(setting)) <= BATCH_ROWS:
+        df.sparkSession.conf.set(setting, str(BATCH_ROWS))
+
+
 def whole_text(text: str = "text") -> Column:
     """The text, with NULL read as empty."""
     return F.coalesce(F.col(text), F.lit(""))

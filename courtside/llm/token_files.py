@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtside.llm.chunk_table import ChunkTable
-from courtside.llm.text import slices
+from courtside.llm.text import send_few_rows, slices
 from courtside.session import work_folder
 
 SKIPPABLE_MAGIC, SEEKABLE_MAGIC = 0x184D2A5E, 0x8F92EAB1
@@ -137,6 +137,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str) -> Data
     a byte-level one that splits before spaces. A task that runs twice
     writes two files, of which only the finished attempt's is listed.
     """
+    send_few_rows(docs)
     with open(tokenizer_file, encoding="utf-8") as f:
         tokenizer = f.read()
 
