@@ -94,7 +94,7 @@ def draft_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
 def year_prefix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw draft year text and the integer year of its first four characters."""
     raw = read_players_raw(spark, data_dir)
-    return raw.select(F.col("id").alias("player_Id"), "draft_year", C.year_prefix("draft_year").alias("draft_Year"))
+    return raw.select(F.col("id").alias("player_Id"), F.col("draft_year").alias("raw_draft_year"), C.year_prefix("draft_year").alias("draft_Year"))
 
 
 def leading_words(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,9 +117,9 @@ def extract_digits(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = read_players_raw(spark, data_dir)
     return raw.select(
         F.col("id").alias("player_Id"),
-        "draft_round",
+        F.col("draft_round").alias("raw_draft_round"),
         C.extract_digits("draft_round").alias("draft_Round"),
-        "draft_pick",
+        F.col("draft_pick").alias("raw_draft_pick"),
         C.extract_digits("draft_pick").alias("draft_Pick"),
     )
 
