@@ -2,9 +2,8 @@
 
 A fingerprint rests on a document's telling terms: those that are neither in
 a large part of the corpus nor in almost none of it. The sorted distinct terms
-are hashed once for each of several random subsets of that lexicon, some large
-and some small, so that a changed word alters only the hashes of the subsets
-that hold it. The share of equal hashes tells how alike two documents are.
+are hashed once for each of many random subsets of that lexicon, so that a
+changed word alters only the hashes of the subsets that hold it. The share of equal hashes tells how alike two documents are.
 """
 
 from __future__ import annotations
@@ -21,11 +20,13 @@ IDF_LOW, IDF_HIGH = 3.5, 7.0
 #: In documents with at most so many distinct terms all of them are telling.
 FEW_TERMS = 32
 
-#: Random subsets hold 1/2, 1/4, ... of the lexicon, down to so many halvings; up to SUBSETS disjoint ones of each size.
-HALVINGS, SUBSETS = 12, 4
+#: The lexicon is cut into SUBSETS random subsets that together hold all of it, then into as many that together
+#: hold 1/8, and 1/64, which suit longer documents.
+SPLIT, SIZES = 8, 3
+SUBSETS = SPLIT * SPLIT
 
 #: Stands for a subset of which a document has no term.
-EMPTY = "0000"
+EMPTY = 0
 
 
 def terms(text: Column) -> Column:
@@ -41,24 +42,48 @@ def lexicon(docs: DataFrame) -> DataFrame:
 
 
 def signatures(telling: str) -> Column:
-    """One short hash for each subset of the lexicon, over an array column of sorted terms."""
-    subsets = [(h, v) for h in range(1, HALVINGS + 1) for v in range(min(SUBSETS, 1 << h))]
+    """One short hash for each subset of the lexicon, in one list for each size, over an array column of sorted terms."""
 
-    def sign(halvings: int, value: int) -> Column:
-        bits = lambda term: F.shiftrightunsigned(term, 24).bitwiseAND(F.lit((1 << halvings) - 1))
-        chosen = F.filter(F.col(telling), lambda term: bits(term) == value)
-        digest = F.hex(F.hash(chosen).bitwiseAND(F.lit(0xFFFF)))
-        return F.when(F.size(chosen) == 0, EMPTY).otherwise(F.lpad(F.lower(digest), 4, "0"))
+    def bits(term: Column, shift: int, count: int) -> Column:
+        return F.shiftrightunsigned(term, shift).bitwiseAND(F.lit(count - 1))
 
-    return F.array(*[sign(*subset) for subset in subsets])
+    def split(terms: Column, shift: int) -> Column:
+        parts = F.sequence(F.lit(0), F.lit(SPLIT - 1))
+        return F.transform(parts, lambda part: F.filter(terms, lambda term: bits(term, shift, SPLIT) == part))
+
+    def digest(chosen: Column) -> Column:
+        return F.when(F.size(chosen) == 0, EMPTY).otherwise(F.pmod(F.hash(chosen), F.lit(0xFFFF)) + 1)
+
+    def sign(size: int) -> Column:
+        held = F.filter(F.col(telling), lambda term: bits(term, 40, SPLIT**size) == 0) if size else F.col(telling)
+        # Splitting twice reads each term 16 times, not 64.
+        subsets = F.flatten(F.transform(split(held, 6 * size), lambda part: split(part, 6 * size + 3)))
+        return F.transform(subsets, digest)
+
+    return F.array(*[sign(size) for size in range(SIZES)])
 
 
 def likeness(a: str, b: str) -> Column:
-    """Share of subsets with equal hashes among those in which either document has terms; 1 for equal lists."""
-    pairs = F.arrays_zip(F.col(a).alias("a"), F.col(b).alias("b"))
-    agree = F.size(F.filter(pairs, lambda x: (x["a"] == x["b"]) & (x["a"] != EMPTY)))
-    either = F.size(F.filter(pairs, lambda x: (x["a"] != EMPTY) | (x["b"] != EMPTY)))
-    return F.when(F.col(a) == F.col(b), 1.0).otherwise(agree / F.greatest(either, F.lit(1)))
+    """Share of subsets with equal hashes among those in which either document has terms; 1 for equal lists.
+
+    Counts the largest subsets of which a quarter hold no term of either
+    document: where nearly all hold several, one changed term alters each.
+    """
+
+    def compare(pair: Column) -> Column:
+        hashes = F.filter(F.arrays_zip(pair["a"].alias("a"), pair["b"].alias("b")), lambda x: (x["a"] != EMPTY) | (x["b"] != EMPTY))
+        equal = F.filter(hashes, lambda x: x["a"] == x["b"])
+        return F.struct(F.size(hashes).alias("held"), F.size(equal).alias("equal"))
+
+    sizes = F.transform(F.arrays_zip(F.col(a).alias("a"), F.col(b).alias("b")), compare)
+    fitting = F.filter(sizes, lambda x: x["held"] <= SUBSETS * 3 // 4)
+    chosen = F.coalesce(F.get(fitting, F.lit(0)), F.element_at(sizes, -1))
+    return F.when(F.col(a) == F.col(b), 1.0).otherwise(chosen["equal"] / F.greatest(chosen["held"], F.lit(1)))
+
+
+def as_text(signature: str) -> Column:
+    """All hashes as one string of four hexadecimal digits each."""
+    return F.array_join(F.transform(F.flatten(signature), lambda x: F.lpad(F.lower(F.hex(x)), 4, "0")), "")
 
 
 def in_ranges(docs: DataFrame) -> DataFrame:
@@ -115,8 +140,8 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
         "doc_id",
         "n_chars",
         "edited_sha256",
-        F.array_join("a", "").alias("fingerprint"),
-        F.array_join("b", "").alias("edited_fingerprint"),
+        as_text("a").alias("fingerprint"),
+        as_text("b").alias("edited_fingerprint"),
         likeness("a", "b").alias("near_edited"),
         likeness("a", "c").alias("near_next"),
     )
