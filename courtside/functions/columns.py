@@ -136,7 +136,8 @@ def half_up_mean_of_cents(cents_sum: str | Column, n: str | Column) -> Column:
     """
     s = _col(cents_sum).cast("decimal(38,0)")
     n = _col(n).cast("decimal(38,0)")
-    mag = F.floor((F.abs(s) * 2 + n) / (n * 2))
+    # Whole-number division: "/" rounds a long quotient before it could be cut down.
+    mag = F.call_function("div", F.abs(s) * 2 + n, n * 2)
     return F.when(n > 0, (F.signum(s) * mag / 100).cast("double"))
 
 

@@ -8,6 +8,9 @@ position, and fail early when a column the jobs need is missing.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
@@ -117,23 +120,36 @@ def read_cohort_requests(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "cohort_requests")
 
 
-def read_csv_text(spark: SparkSession, path: str | list[str], required: Iterable[str]) -> DataFrame:
-    """Read CSV files with a header, every column as text, bound by header name.
+def read_csv_text(spark: SparkSession, path: str | list[str], required: Iterable[str], multi_line: bool = False) -> DataFrame:
+    """Read CSV files with a header, every column as text, bound by header name in every file.
 
-    No schema is imposed: an explicit schema would bind by position and
-    silently swap columns when the file order differs. Inference is off, so
-    every column stays a string, and surrounding spaces are kept. Empty
-    fields read as NULL. Fails when a required column is missing from the
-    header.
+    Spark binds all files of one read by the first one's header, so files
+    are grouped by their header lines and each group is read by itself.
+    Inference is off, so every column stays a string, and surrounding spaces
+    are kept. Empty fields read as NULL, as do columns that only other files
+    have. Fails when a file lacks a required column; files without any line
+    are passed over. ``multi_line`` allows line breaks inside quoted fields,
+    but makes each file one task.
     """
-    df = (
+    required = list(required)
+    reader = (
         spark.read.option("header", True)
         .option("inferSchema", False)
-        .option("multiLine", True)
+        .option("enforceSchema", False)
+        .option("multiLine", multi_line)
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("mode", "FAILFAST")
-        .csv(path)
     )
-    return require_columns(df, required, f"CSV input {path}")
+    files = [unquote(file) for file in reader.csv(path).inputFiles()]
+    with ThreadPoolExecutor(max_workers=16) as pool:
+        headers = list(pool.map(lambda file: tuple(reader.csv(file).columns), files))
+    groups: dict[tuple[str, ...], list[str]] = {}
+    for file, header in zip(files, headers, strict=True):
+        if header:
+            groups.setdefault(header, []).append(file)
+    if not groups:
+        raise MissingColumnsError(f"CSV input {path} has no header")
+    parts = [require_columns(reader.csv(group), required, f"CSV input {group[0]}") for group in groups.values()]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)

@@ -115,3 +115,11 @@ def test_mean_of_cents_rounds_half_up_exactly(spark, cents, n, expected):
 def test_mean_of_cents_without_values_is_null(spark):
     df = spark.createDataFrame([(None, 0)], "s long, n long")
     assert df.select(C.half_up_mean_of_cents("s", "n").alias("r")).first()["r"] is None
+
+
+@pytest.mark.parametrize("n", [1_000_001, 5_000_001])
+@pytest.mark.parametrize("sign", [1, -1])
+def test_mean_of_cents_over_many_values(spark, n, sign):
+    below, tie = sign * (n // 2), sign * (n + 1) // 2
+    df = spark.createDataFrame([(below, n), (tie, n)], "s long, n long")
+    assert [row["r"] for row in df.select(C.half_up_mean_of_cents("s", "n").alias("r")).collect()] == [0.0, sign * 0.01]
