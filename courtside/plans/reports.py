@@ -132,18 +132,16 @@ def team_reports_all_teams(roster: DataFrame, salaries: DataFrame, out: str, scr
         "salary_per_game": metrics.salary_per_game(roster, facts, cohort, by),
     }
     teams = roster.where(F.col("draft_Team").isNotNull()).select("draft_Team").distinct()
+    # Where a section has the drafting team as a column of its own, that is the tag.
     tagged = {
-        name: sections[name].drop("report_team")
-        if name == "cohort"
-        else sections[name].withColumnRenamed("report_team", "report_draft_Team")
-        for name in PER_TEAM_SECTIONS
+        name: df.drop("report_team") if "draft_Team" in df.columns else df.withColumnRenamed("report_team", "draft_Team")
+        for name, df in sections.items()
     }
     write_tables({f"{out}/{name}": tagged[name] for name in PER_TEAM_SECTIONS})
     counts = None
     for name in PER_TEAM_SECTIONS:
-        key = "draft_Team" if name == "cohort" else "report_draft_Team"
         written = spark.read.schema(tagged[name].schema).parquet(f"{out}/{name}")
-        per_team = written.groupBy(F.col(key).alias("draft_Team")).agg(F.count(F.lit(1)).alias("row_count"))
+        per_team = written.groupBy("draft_Team").agg(F.count(F.lit(1)).alias("row_count"))
         part = teams.join(per_team, "draft_Team", "left").select(
             "draft_Team", F.lit(name).alias("section"), F.coalesce("row_count", F.lit(0)).cast("long").alias("row_count")
         )

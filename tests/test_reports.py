@@ -49,6 +49,7 @@ def test_all_team_reports_equal_single_reports(spark, inputs):
     roster, salaries = inputs
     out = work_folder(spark, "test_all_teams")
     got = {(t, s): n for t, s, n in reports.team_reports_all_teams(roster, salaries, f"{out}/all").collect()}
+    assert all("draft_Team" in spark.read.parquet(f"{out}/all/{name}").columns for name in reports.PER_TEAM_SECTIONS)
     for team in ("Harbor", "Mesa", "Summit"):
         single = dict(_counts(reports.team_report(roster, salaries, team, f"{out}/{team}")))
         for section in reports.PER_TEAM_SECTIONS:
