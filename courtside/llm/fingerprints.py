@@ -20,6 +20,9 @@ IDF_LOW, IDF_HIGH = 3.5, 7.0
 #: In documents with at most so many distinct terms all of them are telling.
 FEW_TERMS = 32
 
+#: Lists in the lookup table of the lexicon.
+BUCKETS = 1 << 16
+
 #: The lexicon is cut into SUBSETS random subsets that together hold all of it, then into as many that together
 #: hold 1/8, and 1/64, which suit longer documents.
 SPLIT, SIZES = 8, 3
@@ -38,11 +41,29 @@ def lexicon(docs: DataFrame) -> DataFrame:
     """The terms whose inverse document frequency lies within the band."""
     held = docs.select(F.explode(terms(whole_text())).alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("n"))
     idf = F.log(F.lit(float(max(1, docs.count()))) / F.col("n"))
-    return held.where(idf.between(IDF_LOW, IDF_HIGH)).select("term", F.lit(True).alias("telling"))
+    return held.where(idf.between(IDF_LOW, IDF_HIGH)).select("term")
+
+
+def lookup_table(terms: DataFrame) -> Column:
+    """All terms as one value: a list of ``BUCKETS`` lists, each with the terms of one remainder.
+
+    Every task gets a copy, so that documents look up their terms where they
+    stand. The band bounds its size, whatever the size of the corpus.
+    """
+    empty = terms.sparkSession.range(BUCKETS).select(F.col("id").alias("bucket"), F.lit(None).cast("long").alias("term"))
+    filed = terms.select(F.pmod("term", F.lit(BUCKETS)).alias("bucket"), "term").unionByName(empty)
+    buckets = filed.groupBy("bucket").agg(F.collect_list("term").alias("terms"))
+    return buckets.agg(F.sort_array(F.collect_list(F.struct("bucket", "terms")))["terms"].alias("table")).scalar()
+
 
+def telling_terms(found: Column, table: Column) -> Column:
+    """The sorted terms of a document that the table holds; all of them if they are few."""
+    known = lambda term: F.array_contains(F.get(table, F.pmod(term, F.lit(BUCKETS)).cast("int")), term)
+    return F.sort_array(F.when(F.size(found) <= FEW_TERMS, found).otherwise(F.filter(found, known)))
 
-def signatures(telling: str) -> Column:
-    """One short hash for each subset of the lexicon, in one list for each size, over an array column of sorted terms."""
+
+def signatures(telling: Column) -> Column:
+    """One short hash for each subset of the lexicon, in one list for each size, over an array of sorted terms."""
 
     def bits(term: Column, shift: int, count: int) -> Column:
         return F.shiftrightunsigned(term, shift).bitwiseAND(F.lit(count - 1))
@@ -55,7 +76,7 @@ def signatures(telling: str) -> Column:
         return F.when(F.size(chosen) == 0, EMPTY).otherwise(F.pmod(F.hash(chosen), F.lit(0xFFFF)) + 1)
 
     def sign(size: int) -> Column:
-        held = F.filter(F.col(telling), lambda term: bits(term, 40, SPLIT**size) == 0) if size else F.col(telling)
+        held = F.filter(telling, lambda term: bits(term, 40, SPLIT**size) == 0) if size else telling
         # Splitting twice reads each term 16 times, not 64.
         subsets = F.flatten(F.transform(split(held, 6 * size), lambda part: split(part, 6 * size + 3)))
         return F.transform(subsets, digest)
@@ -123,18 +144,13 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
     following = F.coalesce(F.lead("text").over(order), F.col("text"))
     edited = placed.withColumn("next", following).withColumn("edited", F.concat(start, F.substring(F.col("next"), F.lit(1), half)))
 
-    # One row for each term and version of the text, and one more that keeps documents without telling terms.
-    own = [F.struct(F.lit(v).alias("version"), terms(F.col(c)).alias("terms")) for v, c in enumerate(("text", "edited"))]
     key = ["range", "guest", "doc_id", "row", "n_chars", "edited_sha256"]
-    versions = edited.select(
-        "range", "guest", "doc_id", "row", F.length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"), F.inline(F.array(*own))
-    )
-    few = (F.size("terms") <= FEW_TERMS).alias("few")
-    rows = versions.select(*key, "version", few, F.explode(F.concat("terms", F.array(F.lit(None).cast("long")))).alias("term"))
-    # The band bounds the lexicon, whatever the size of the corpus.
-    rows = rows.join(F.broadcast(lexicon(docs)), "term", "left").where("telling or few or term is null")
-    sorted_terms = [F.sort_array(F.collect_list(F.when(F.col("version") == v, F.col("term")))).alias(c) for v, c in enumerate(("a", "b"))]
-    signed = rows.groupBy(*key).agg(*sorted_terms).select(*key, signatures("a").alias("a"), signatures("b").alias("b"))
+    found = edited.withColumn("n_chars", F.length("text").cast("long")).withColumn("edited_sha256", F.sha2("edited", 256))
+    found = found.select(*key, F.array(terms(F.col("text")), terms(F.col("edited"))).alias("found"))
+    # Only this one expression names the table, so that Spark evaluates it there and never copies it into rows.
+    telling = F.transform("found", lambda own: telling_terms(own, F.col("table")))
+    signed = found.withColumn("table", lookup_table(lexicon(docs))).select(*key, F.transform(telling, signatures).alias("signed"))
+    signed = signed.select(*key, F.col("signed")[0].alias("a"), F.col("signed")[1].alias("b"))
     compared = signed.withColumn("c", F.coalesce(F.lead("a").over(order), F.col("a"))).where("not guest")
     return compared.select(
         "doc_id",

@@ -198,6 +198,11 @@ def test_shards_are_even_and_keep_equal_texts(table):
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
 
 
+def test_fingerprints_keep_the_lookup_table_out_of_rows(table):
+    plan = fingerprints.fingerprint_documents(table)._jdf.queryExecution().optimizedPlan().toString()
+    assert "scalar-subquery" in plan and "AS table#" not in plan.replace("terms AS table#", "")
+
+
 def test_fingerprints_of_texts_and_their_edits(table):
     got, rows = by_id(fingerprints.fingerprint_documents(table)), texts(table)[::-1]
     equal: dict = {}
