@@ -176,25 +176,19 @@ def salary_per_game(
     ``avg_Games``, rounded again (NULL for zero games). Unordered.
     """
     cohort = _default(cohort, roster)
-    keys = ["player_Id", "career_G"]
-    w = _weighted(roster, cohort, by, keys)
-    rows = salary_totals(salaries).select("player_Id", "rows")
-    games = w.join(rows, "player_Id", "inner").select(
-        *by,
-        "player_Id",
-        rounded_ratio(F.col("career_G"), F.col("rows") * F.col("w")).alias("avg_Games"),
-    )
-    summary = player_salary_summary(roster, salaries, cohort, by, ordered=False)
-    out = games.join(summary, [*by, "player_Id"], "left")
-    return out.select(
+    games = _weighted(roster, cohort, by, ["player_Id", "career_G"]).withColumnRenamed("w", "game_pairs")
+    players = _weighted(roster, cohort, by, ["player_Id"])
+    # Both kinds of pairs are counted before the salaries join, which are then read once.
+    out = games.join(players, [*by, "player_Id"], "inner").join(salary_totals(salaries), "player_Id", "inner")
+    out = out.select(
         *by,
         "player_Id",
-        "avg_Games",
-        "count_Seasons",
-        "sum_Salary",
-        "avg_Salary",
-        rounded_ratio("avg_Salary", "avg_Games").alias("avg_salary_per_g"),
+        rounded_ratio(F.col("career_G"), F.col("rows") * F.col("game_pairs")).alias("avg_Games"),
+        (F.col("rows") * F.col("w")).alias("count_Seasons"),
+        (F.col("numeric_sum") * F.col("w")).alias("sum_Salary"),
     )
+    out = out.withColumn("avg_Salary", rounded_ratio("sum_Salary", "count_Seasons"))
+    return out.withColumn("avg_salary_per_g", rounded_ratio("avg_Salary", "avg_Games"))
 
 
 def team_cost_per_point(
