@@ -152,17 +152,18 @@ def team_reports_all_teams(roster: DataFrame, salaries: DataFrame, out: str, scr
 def salary_history_table(roster: DataFrame, salaries: DataFrame, out: str) -> DataFrame:
     """Write salary history partitioned by season start; return rows per season read back.
 
-    The partition value is read back as text (no type inference), so "1998"
-    stays a string key. Rows are rebalanced by season before the write:
+    A partition folder cannot tell empty text from NULL, so ``season_Text``
+    holds the exact season start beside it. Rows are rebalanced by season before the write:
     adaptive execution clusters each season into tasks of the advisory
     size, splitting large seasons and merging small ones, so each season
     folder gets a few well-sized files rather than one per upstream task.
     """
     spark = roster.sparkSession
     history = salary_history(roster, salaries).select(*[F.col(f"`{c}`") for c in HISTORY_COLUMNS])
+    history = history.withColumn("season_Text", F.col("season_Start"))
     write_table(history.hint("rebalance", "season_Start"), out, partition_by=["season_Start"])
     written = spark.read.schema(history.schema).parquet(out)
-    return written.groupBy("season_Start").agg(F.count(F.lit(1)).alias("row_count"))
+    return written.groupBy(F.col("season_Text").alias("season_Start")).agg(F.count(F.lit(1)).alias("row_count"))
 
 
 def split_players(players_raw: DataFrame, kept_path: str, rejected_path: str) -> DataFrame:

@@ -66,6 +66,13 @@ def test_history_table_partitioned_by_season(spark, inputs):
     assert sum(n for _, n in first) == salary_history(roster, salaries).count()
 
 
+def test_history_table_keeps_an_empty_season(spark, inputs):
+    roster, salaries = inputs
+    unnamed = salaries.where("player_Id = 'p03'").withColumn("season_Start", F.lit(""))
+    rows = _counts(reports.salary_history_table(roster, salaries.unionByName(unnamed), work_folder(spark, "test_empty_season")))
+    assert ("", 1) in rows and len(rows) == 6
+
+
 def test_quarantine_split(spark):
     players, salaries = frames(spark)
     out = work_folder(spark, "test_split")
