@@ -1,11 +1,12 @@
 """Find licence notices in documents by an exact set-similarity join.
 
-A line of text matches a notice when it holds at least ``THRESHOLD`` of the
-notice's distinct words, in any order and with anything between them. Words
-are ordered by how many documents hold them. A line that misses all of a
-notice's rarest words cannot reach the threshold, so only lines that hold one
-of them are compared; a line too short, or whose shared rare word stands too
-late to leave enough words after it, is dropped before the count.
+A document matches a notice when a passage of it, ``SPREAD`` times as long as
+the notice, holds at least ``THRESHOLD`` of the notice's distinct words, in any
+order and across line breaks. Words are ordered by how many documents hold
+them. A document that misses all of a notice's rarest words cannot reach the
+threshold, so only documents that hold one of them are compared; one with too
+few of the notice's words, or whose shared rare word stands too late to leave
+enough words after it, is dropped before its passages are read.
 """
 
 from __future__ import annotations
@@ -21,9 +22,12 @@ from courtside.llm.text import whole_text
 
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
-#: Least share of a notice's distinct words that a line must hold.
+#: Least share of a notice's distinct words that a passage must hold.
 THRESHOLD = 0.92
 
+#: Words in a passage for each word of the notice, so that others may stand between them.
+SPREAD = 2
+
 
 def _spaced(text: Column) -> Column:
     """Lower-case words with one space before each and one at the end; one space if there are none."""
@@ -52,22 +56,40 @@ def phrase_places(spaced: str, phrase: str) -> Column:
     return F.when(F.contains(F.col(spaced), F.lit(f" {phrase} ")), places)
 
 
+def most_together(places: str, needed: str, reach: str) -> Column:
+    """The most distinct words among ``reach`` successive ones of a text; 0 where fewer than ``needed`` stand so close.
+
+    ``places`` lists the words that count, as structs of ``at`` and ``word``
+    in the order of the text.
+    """
+    p, least, length = F.col(places), F.col(needed), F.col(reach)
+
+    def from_here(x: Column, i: Column) -> Column:
+        near = F.filter(F.slice(p, i + 1, length), lambda y: y["at"] < x["at"] + length)
+        close = F.get(p, i + least - 1)["at"] < x["at"] + length
+        return F.when(close, F.size(F.array_distinct(F.transform(near, lambda y: y["word"])))).otherwise(0)
+
+    return F.array_max(F.transform(p, from_here))
+
+
 def notice_matches(texts: DataFrame, notices: list[tuple[str, str]], threshold: float = THRESHOLD) -> DataFrame:
     """Per document with a match: its ``found`` labels and the best ``score``.
 
     ``texts`` has ``doc_id`` and ``text``. The score is the share of the
-    notice's distinct words in the line.
+    notice's distinct words in the passage.
     """
-    sets = [(label, sorted(set(re.split(SEPARATORS, notice.lower())) - {""})) for label, notice in notices]
-    vocabulary = F.array(*[F.lit(w) for w in sorted({w for _, held in sets for w in held})])
-    documents = texts.select("doc_id", F.col("text"), _word_set(_spaced(F.col("text"))).alias("words"))
+    listed = [(label, [w for w in re.split(SEPARATORS, notice.lower()) if w]) for label, notice in notices]
+    sets = [(label, sorted(set(words)), SPREAD * len(words)) for label, words in listed]
+    vocabulary = F.array(*[F.lit(w) for w in sorted({w for _, held, _ in sets for w in held})])
+    documents = texts.select("doc_id", _spaced(F.col("text")).alias("spaced"))
+    documents = documents.select("doc_id", "spaced", _word_set(F.col("spaced")).alias("words"))
     counts = documents.select(F.explode(F.array_intersect("words", vocabulary)).alias("word")).groupBy("word").count()
     often = {row["word"]: row["count"] for row in counts.collect()}  # at most one row for each word of the notices
     order = lambda w: (often.get(w, 0), w)
-    place = {w: i for i, w in enumerate(sorted({w for _, held in sets for w in held}, key=order))}
+    place = {w: i for i, w in enumerate(sorted({w for _, held, _ in sets for w in held}, key=order))}
 
     rare, rows = set(), []
-    for label, held in sets:
+    for label, held, reach in sets:
         held.sort(key=order)
         needed = math.ceil(threshold * len(held) - 1e-9)
         for i, word in enumerate(held[: len(held) - needed + 1]):
@@ -78,6 +100,7 @@ def notice_matches(texts: DataFrame, notices: list[tuple[str, str]], threshold:
                     F.lit(label).alias("label"),
                     F.array(*[F.lit(w) for w in held]).alias("notice"),
                     F.lit(needed).alias("needed"),
+                    F.lit(reach).alias("reach"),
                     F.lit(i).alias("i"),
                 )
             )
@@ -86,17 +109,23 @@ def notice_matches(texts: DataFrame, notices: list[tuple[str, str]], threshold:
     known = F.array(*[F.lit(w) for w in sorted(place, key=place.get)])
 
     held = documents.where(F.arrays_overlap("words", F.array(*[F.lit(w) for w in sorted(rare)])))
-    lines = held.select("doc_id", F.explode(F.split("text", "\n")).alias("line"))
-    # Of a line only the notices' words matter, rarest first.
-    lines = lines.select("doc_id", F.array_intersect(known, _word_set(_spaced(F.col("line")))).alias("line"))
-    pairs = lines.select("doc_id", "line", F.posexplode("line").alias("j", "word")).join(F.broadcast(rare_words), "word")
-    left = F.least(F.size("notice") - F.col("i"), F.size("line") - F.col("j"))
-    shared = F.size(F.array_intersect("line", "notice"))
-    matches = pairs.where((F.size("line") >= F.col("needed")) & (left + F.least("i", "j") >= F.col("needed")))
-    matches = matches.withColumn("shared", shared).where("shared >= needed")
-    return matches.groupBy("doc_id").agg(
-        F.collect_set("label").alias("found"), F.max(F.col("shared") / F.size("notice")).alias("score")
+    # Of a document only the notices' words matter, rarest first.
+    held = held.select("doc_id", "spaced", F.array_intersect(known, F.col("words")).alias("own"))
+    pairs = held.select("*", F.posexplode("own").alias("j", "word")).join(F.broadcast(rare_words), "word")
+    left = F.least(F.size("notice") - F.col("i"), F.size("own") - F.col("j"))
+    pairs = pairs.where((F.size("own") >= F.col("needed")) & (left + F.least("i", "j") >= F.col("needed")))
+    pairs = pairs.where(F.size(F.array_intersect("own", "notice")) >= F.col("needed"))
+    placed = F.transform(F.split(F.btrim("spaced"), " "), lambda w, at: F.struct(at.alias("at"), w.alias("word")))
+    places = F.filter(placed, lambda x: F.array_contains("notice", x["word"]))
+    passages = pairs.select("doc_id", "label", "notice", "needed", "reach", places.alias("places"))
+    passages = passages.withColumn("shared", most_together("places", "needed", "reach"))
+    # A filter on the count would make Spark work it out twice.
+    enough = F.col("shared") >= F.col("needed")
+    matches = passages.groupBy("doc_id").agg(
+        F.collect_set(F.when(enough, F.col("label"))).alias("found"),
+        F.max(F.when(enough, F.col("shared") / F.size("notice"))).alias("score"),
     )
+    return matches.where("score is not null")
 
 
 def scan_licenses(docs: DataFrame) -> DataFrame:

@@ -188,6 +188,17 @@ def test_license_notices_are_found_by_their_words(spark):
     assert [got[i][5] for i in (1, 2, 3)] == ["gpl-3", "", ""]
 
 
+def test_license_notices_are_found_across_lines_but_not_scattered(spark):
+    mit = "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated files"
+    bsd = "# Redistribution and use in source and binary forms, with or without\n# modification, are permitted provided that"
+    gpl = "Licensed under the GNU General Public License, version 3"
+    scattered = " ".join(f"{word} {PROSE}" for word in gpl.split())
+    rows = [(1, mit), (2, f"{PROSE}\n{bsd}\n{PROSE}"), (3, scattered), (4, f"{scattered} {gpl} {scattered}"), (5, gpl.replace(" ", "\n"))]
+    got = by_id(license_scan.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert [got[i][5] for i in range(1, 6)] == ["mit", "bsd", "", "gpl-3", "gpl-3"]
+    assert [got[i][6] for i in range(1, 6)] == [1, 1, 0, 1, 1]
+
+
 def test_shards_are_even_and_keep_equal_texts(table):
     rows = balanced_shards.shard_documents(table, 4).collect()
     slots: dict = {}
