@@ -1,10 +1,10 @@
 """Shard a corpus evenly while keeping equal texts together.
 
-Labels of shards spread along links, as in balanced label propagation: in each
-round every linked document looks at the shards of its neighbours and moves
-to the most common one that still has room. Links run through the text that
-documents share, so a group of any size costs one row for each shard that it
-touches. Documents without links then fill the shards to equal numbers.
+Documents with the same text form a group. Large groups, and small ones in
+packs, are put into shards by size, the largest first, each into the shard that
+it fills best. Only what no shard can hold whole is cut, and then into as few
+pieces as the room allows. Documents without copies fill the shards to equal
+numbers.
 """
 
 from __future__ import annotations
@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 from courtside.llm.text import whole_text
 from courtside.session import ensure_checkpoint_dir
 
-ROUNDS = 3
-
 #: Documents of a shard are put in order range by range; so many ranges hold linked documents, and as many others.
 RANGES = 4096
 
+#: Small groups travel in so many packs. A group is large from 1 / LARGE of a shard on.
+PACKS, LARGE = 4096, 16
+
 
 def _by_shard(values: list[int], shard: str = "shard") -> Column:
     """The entry of a short list for a shard."""
@@ -31,41 +32,55 @@ def _counts(df: DataFrame, n_shards: int, column: str = "shard") -> list[int]:
     return [found.get(i, 0) for i in range(n_shards)]
 
 
-def propagate_labels(linked: DataFrame, capacity: int, n_shards: int, rounds: int = ROUNDS) -> DataFrame:
-    """Move linked documents (``group``, ``place`` and ``shard``) towards their neighbours' shards.
+def pieces(sizes: dict[int, int], room: list[int]) -> list[tuple[int, int, int, int]]:
+    """Fit packs into shards: which rows of a pack, from a first up to a last number, go to which shard.
 
-    No shard takes more than its room at the start of a round. Those who
-    want to enter are let in by ranges of ``place``, a random order.
+    A pack stays whole while any shard has room for it. Each cut fills a shard,
+    so there are fewer cuts than shards.
     """
-    for _ in range(rounds):
-        room = [capacity - n for n in _counts(linked, n_shards)]
-        votes = linked.groupBy("group", "shard").count().withColumn("room", _by_shard(room))
-        # Full shards keep who is there, but nobody else is sent to them.
-        open_votes = votes.where("room > 0").groupBy("group").agg(
-            F.max(F.struct("count", F.hash("group", "shard"), "shard")).alias("best")
-        )
-        wishes = linked.join(open_votes.select("group", F.col("best.shard").alias("target")), "group", "left")
-        wishes = wishes.withColumn("target", F.coalesce("target", "shard")).withColumn("range", F.col("place") % RANGES)
-        entering = wishes.where("target != shard").groupBy("target", "range").count()
-        upto = F.sum("count").over(Window.partitionBy("target").orderBy("range"))
-        full = entering.withColumn("upto", upto).where(F.col("upto") > _by_shard(room, "target"))
-        ends = {row[0]: row[1] for row in full.groupBy("target").agg(F.min("range")).collect()}  # one row for each shard
-        let_in = F.col("range") < _by_shard([ends.get(i, RANGES) for i in range(n_shards)], "target")
-        moved = F.when((F.col("target") != F.col("shard")) & let_in, F.col("target")).otherwise(F.col("shard"))
-        linked = wishes.select(*[c for c in linked.columns if c != "shard"], moved.alias("shard")).checkpoint()
-    return linked
-
-
-def _numbered(df: DataFrame) -> DataFrame:
-    """Number the documents of each shard from 0, linked ones first, without sorting a shard in one task."""
-    linked_first = F.when(F.col("linked"), F.pmod("place", F.lit(RANGES))).otherwise(F.lit(RANGES) + F.pmod("place", F.lit(RANGES)))
-    df = df.withColumn("range", linked_first)
-    totals = df.groupBy("shard", "range").count()
-    before = F.sum("count").over(Window.partitionBy("shard").orderBy("range")) - F.col("count")
-    within = F.row_number().over(Window.partitionBy("shard", "range").orderBy("place", "doc_id"))
-    starts = totals.select("shard", "range", before.alias("before"))
-    numbered = df.withColumn("within", within).join(starts, ["shard", "range"])
-    return numbered.withColumn("slot", F.col("before") + F.col("within") - 1).drop("before", "within", "range")
+    room, found = list(room), []
+    for pack, size in sorted(sizes.items(), key=lambda x: (-x[1], x[0])):
+        start = 0
+        while start < size:
+            left = size - start
+            fitting = [i for i, free in enumerate(room) if free >= left]
+            large = size * LARGE >= max(room)
+            # Large packs go where they fit best, small ones where most room is, which spreads them.
+            shard = min(fitting, key=lambda i: room[i]) if fitting and large else max(range(len(room)), key=lambda i: room[i])
+            taken = min(left, room[shard])
+            found.append((pack, start, start + taken - 1, shard))
+            room[shard] -= taken
+            start += taken
+    return found
+
+
+def _numbered(df: DataFrame, key: str) -> DataFrame:
+    """Number the rows of each ``key`` from 0 by ``range`` and ``order``, without sorting all of a key in one task."""
+    totals = df.groupBy(key, "range").count()
+    before = F.sum("count").over(Window.partitionBy(key).orderBy("range")) - F.col("count")
+    within = F.row_number().over(Window.partitionBy(key, "range").orderBy("order", "place", "doc_id"))
+    starts = totals.select(key, "range", before.alias("before"))
+    numbered = df.withColumn("within", within).join(starts, [key, "range"])
+    return numbered.withColumn("slot", F.col("before") + F.col("within") - 1).drop("before", "within", "range", "order")
+
+
+def gathered(linked: DataFrame, quota: list[int]) -> DataFrame:
+    """Give documents with copies (``group``, its ``copies``, and ``place``) a ``shard``, each group in as few as possible."""
+    large = F.col("copies") * LARGE >= max(quota)
+    linked = linked.withColumn("pack", F.when(large, F.col("group.a")).otherwise(F.pmod("group.a", F.lit(PACKS))))
+    # Rows of a group follow each other in its pack; those of a large one are in random order.
+    linked = linked.withColumn("order", F.when(large, F.col("place")).otherwise(F.col("group.b")))
+    # At most PACKS rows, and LARGE for each shard.
+    sizes = {row["pack"]: row["count"] for row in linked.groupBy("pack").count().collect()}
+    found = pieces(sizes, quota)
+    cut = sorted({pack for pack, first, _, _ in found if first})
+    schema = "pack long, first long, last long, to int"
+    table = F.broadcast(linked.sparkSession.createDataFrame(found, schema))
+    is_cut = F.col("pack").isin(cut) if cut else F.lit(False)
+    numbered = _numbered(linked.where(is_cut).withColumn("range", F.pmod("order", F.lit(RANGES))), "pack")
+    whole = linked.where(~is_cut).drop("order").withColumn("slot", F.lit(0).cast("long"))
+    rows = numbered.unionByName(whole).join(table, "pack").where(F.col("slot").between(F.col("first"), F.col("last")))
+    return rows.withColumn("shard", F.col("to")).drop("pack", "slot", "first", "last", "to")
 
 
 def shard_documents(docs: DataFrame, n_shards: int = 16) -> DataFrame:
@@ -87,14 +102,16 @@ def shard_documents(docs: DataFrame, n_shards: int = 16) -> DataFrame:
         F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)).alias("place"),
     )
     nodes = nodes.withColumn("shard", F.pmod(F.shiftright("place", 20), F.lit(n_shards)).cast("int")).checkpoint()
-    shared = nodes.where("group is not null").groupBy("group").count().where("count > 1").select("group", F.lit(True).alias("linked"))
-    nodes = nodes.join(shared, "group", "left").withColumn("linked", F.coalesce("linked", F.lit(False))).checkpoint()
+    shared = nodes.where("group is not null").groupBy("group").agg(F.count(F.lit(1)).alias("copies")).where("copies > 1")
+    nodes = nodes.join(shared, "group", "left").checkpoint()
     total = nodes.count()
     quota = [total // n_shards + (i < total % n_shards) for i in range(n_shards)]
-    linked = propagate_labels(nodes.where("linked"), total // n_shards, n_shards)
-    placed = _numbered(linked.unionByName(nodes.where("not linked"))).checkpoint()
+    placed = gathered(nodes.where("copies is not null"), quota).unionByName(nodes.where("copies is null"))
+    # Documents with copies come first; they never pass the quota.
+    range_ = F.pmod("place", F.lit(RANGES)) + F.when(F.col("copies").isNull(), RANGES).otherwise(0)
+    placed = _numbered(placed.withColumn("range", range_).withColumn("order", F.col("place")), "shard").checkpoint()
 
-    # Rows beyond a shard's quota, unlinked ones where there are any, take the free slots of the others in turn.
+    # Rows beyond a shard's quota take the free slots of the others in turn.
     held = _counts(placed, n_shards)
     over, free, beyond = [], [], 0
     for shard, (n, most) in enumerate(zip(held, quota)):

@@ -209,6 +209,26 @@ def test_shards_are_even_and_keep_equal_texts(table):
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
 
 
+def test_groups_of_copies_are_cut_only_where_no_shard_holds_them(spark):
+    copies = [4000, 700, 300, *[3] * 300]  # of 12,000 documents, 750 in a shard
+    texts = [f"text {i}" for i, n in enumerate(copies) for _ in range(n)]
+    texts += [f"single {i}" for i in range(12_000 - len(texts))]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    shards: dict = {}
+    for row in balanced_shards.shard_documents(rows, 16).collect():
+        shards.setdefault(texts[row["doc_id"]], set()).add(row["shard"])
+    assert [len(shards[f"text {i}"]) for i in range(len(copies))] == [6] + [1] * (len(copies) - 1)
+
+
+def test_pieces_cover_packs_and_fill_shards_when_all_documents_have_copies():
+    sizes = {i: n for i, n in enumerate([50, 7, 7, 7, 7, 2, 2, 2, 2, 2, 2, 10])}
+    found, held = balanced_shards.pieces(sizes, [25] * 4), Counter()
+    for pack, first, last, shard in found:
+        held[shard] += last - first + 1
+        sizes[pack] -= last - first + 1
+    assert held == {i: 25 for i in range(4)} and not any(sizes.values()) and len(found) < 12 + 4
+
+
 def test_fingerprints_keep_the_lookup_table_out_of_rows(table):
     plan = fingerprints.fingerprint_documents(table)._jdf.queryExecution().optimizedPlan().toString()
     assert "scalar-subquery" in plan and "AS table#" not in plan.replace("terms AS table#", "")
