@@ -20,6 +20,9 @@ IDF_LOW, IDF_HIGH = 3.5, 7.0
 #: In documents with at most so many distinct terms all of them are telling.
 FEW_TERMS = 32
 
+#: With fewer terms in the band than this, all terms of a document are telling: its own rare ones tell it apart.
+LEAST_TELLING = 8
+
 #: Lists in the lookup table of the lexicon.
 BUCKETS = 1 << 16
 
@@ -57,9 +60,11 @@ def lookup_table(terms: DataFrame) -> Column:
 
 
 def telling_terms(found: Column, table: Column) -> Column:
-    """The sorted terms of a document that the table holds; all of them if they are few."""
+    """The sorted terms of a document that the table holds; all of them if they are few, or if it holds hardly any."""
     known = lambda term: F.array_contains(F.get(table, F.pmod(term, F.lit(BUCKETS)).cast("int")), term)
-    return F.sort_array(F.when(F.size(found) <= FEW_TERMS, found).otherwise(F.filter(found, known)))
+    # A list of one, so that the terms are looked up once though the result is used twice.
+    looked_up = F.transform(F.array(F.filter(found, known)), lambda held: F.when(F.size(held) < LEAST_TELLING, found).otherwise(held))
+    return F.sort_array(F.when(F.size(found) <= FEW_TERMS, found).otherwise(looked_up[0]))
 
 
 def signatures(telling: Column) -> Column:

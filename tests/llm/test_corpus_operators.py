@@ -229,6 +229,14 @@ def test_pieces_cover_packs_and_fill_shards_when_all_documents_have_copies():
     assert held == {i: 25 for i in range(4)} and not any(sizes.values()) and len(found) < 12 + 4
 
 
+def test_unrelated_texts_of_rare_terms_have_unlike_fingerprints(spark):
+    # Made up: in 1,500 documents no term of the first two stands anywhere else.
+    rare = [" ".join(f"{name}{i}" for i in range(60)) for name in ("left", "right")]
+    rows = spark.createDataFrame(list(enumerate([PROSE] * 1500 + rare)), "doc_id long, text string")
+    got = by_id(fingerprints.fingerprint_documents(rows).where("doc_id >= 1500"))
+    assert got[1500][2] != got[1501][2] and got[1501][5] < 0.1
+
+
 def test_fingerprints_keep_the_lookup_table_out_of_rows(table):
     plan = fingerprints.fingerprint_documents(table)._jdf.queryExecution().optimizedPlan().toString()
     assert "scalar-subquery" in plan and "AS table#" not in plan.replace("terms AS table#", "")
