@@ -4,7 +4,9 @@ A fixed cutoff that suits English prose drops clean German, and one that
 suits news drops forums. Here every measure of a document is compared with
 what is usual for its own language and source: quantile sketches, merged
 from all tasks, give the middle half of the group's values, and a document
-fails when a measure lies far outside it. Only a few general rules are fixed.
+fails when a measure lies far outside it. Most documents repeat nothing, so
+repetition is held against the group's most repetitive documents instead. Only
+a few general rules are fixed.
 """
 
 from __future__ import annotations
@@ -22,7 +24,12 @@ MAX_REPEATED_PERCENT = 50
 #: How far outside the middle half a measure may lie, in widths of that half,
 #: and the least width, which keeps groups of nearly equal documents from failing each other.
 REACH = 6.0
-MEASURES = {"word_length": 0.5, "symbol_share": 0.01, "line_share": 0.1, "repeat_share": 0.1}
+MEASURES = {"word_length": 0.5, "symbol_share": 0.01}
+
+#: Repetition may lie so far above what all but a twentieth of the group's documents stay below. The margin is just
+#: over a third, which a short text reaches with one repeated line of three.
+REPETITION = ("line_share", "repeat_share")
+TOP, MARGIN = 0.95, 0.35
 
 #: Sketch size: ranks are right to about 0.4 %.
 SKETCH_SIZE = 800
@@ -83,14 +90,17 @@ def fences(measured: DataFrame) -> DataFrame:
     sketches = measured.groupBy("lang", "source").agg(
         *[F.kll_sketch_agg_double(share, F.lit(SKETCH_SIZE)).alias(name) for name, share in _shares().items()]
     )
-    quarter = {name: F.kll_sketch_get_quantile_double(name, F.array(F.lit(0.25), F.lit(0.75))) for name in MEASURES}
-    halves = sketches.select("lang", "source", *[q.alias(name) for name, q in quarter.items()])
+    ranks = {name: (0.25, 0.75) for name in MEASURES} | {name: (TOP,) for name in REPETITION}
+    usual = [F.kll_sketch_get_quantile_double(name, F.array(*map(F.lit, at))).alias(name) for name, at in ranks.items()]
+    found = sketches.select("lang", "source", *usual)
     bounds = []
     for name, least in MEASURES.items():
         low, high = F.col(name)[0], F.col(name)[1]
         reach = REACH * F.greatest(high - low, F.lit(least))
         bounds += [(low - reach).alias(f"{name}_low"), (high + reach).alias(f"{name}_high")]
-    return halves.select("lang", "source", *bounds)
+    for name in REPETITION:
+        bounds += [F.lit(0.0).alias(f"{name}_low"), (F.col(name)[0] + MARGIN).alias(f"{name}_high")]
+    return found.select("lang", "source", *bounds)
 
 
 def judge_quality(docs: DataFrame) -> DataFrame:

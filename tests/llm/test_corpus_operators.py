@@ -170,6 +170,15 @@ def test_quality_measures(table):
         assert not (failed and got[doc_id][6])
 
 
+def test_repetition_is_judged_by_what_is_usual_in_the_group(spark):
+    # Made up: of 200 words, 90 stand in a repeated run. One source never repeats, the other does so in each text.
+    text = lambda i, n: " ".join([f"w{i}x{k}" for k in range(200 - n)] + [f"r{i}x{k}" for k in range(n // 2)] * 2)
+    rows = [(i, text(i, 90 if i == 0 or i >= 100 else 0), "en", "clean" if i < 100 else "songs") for i in range(200)]
+    got = by_id(quality_thresholds.judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")))
+    assert got[0][4:] == (90, False, False)
+    assert all(got[i][6] for i in range(1, 200))
+
+
 def test_license_phrases(table):
     phrases = {"mit": "under the mit license", "apache-2": "apache license version 2", "cc-by-nc": "cc by nc"}
     got = by_id(license_scan.scan_licenses(table))
