@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from courtside.llm import (
     balanced_shards,
+    filter_audit,
     fingerprints,
     language_id,
     license_scan,
@@ -74,3 +75,8 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """How often training reads each document so that languages and sources reach their target weights."""
     return source_mixing.mix_sources(read_documents(spark, folder))
+
+
+def filter_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """What each quality filter removes in every order of the filters, for each language."""
+    return filter_audit.audit_filters(read_documents(spark, folder), spark.read.parquet(f"{folder}/labels.parquet"))
