@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from courtside.llm import (
     balanced_shards,
+    byte_bpe,
     filter_audit,
     fingerprints,
     language_id,
@@ -80,3 +81,8 @@ def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
 def filter_orders(spark: SparkSession, folder: str) -> DataFrame:
     """What each quality filter removes in every order of the filters, for each language."""
     return filter_audit.audit_filters(read_documents(spark, folder), spark.read.parquet(f"{folder}/labels.parquet"))
+
+
+def byte_token_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Byte-level ids of every document, and the bytes that they decode to, as counts and digests."""
+    return byte_bpe.token_digests(read_documents(spark, folder), tokenizer_path("byte_bpe_50k.tiktoken"))
