@@ -7,16 +7,23 @@ fresh folder under the session's checkpoint folder.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtside.operators import (
+    alerts,
     approx,
+    careers,
     cleaning,
     comparables,
     graph,
+    ledger,
     metrics,
+    mimic,
     models,
+    player_master as masters,
     quality,
     requests,
     seasons,
@@ -24,7 +31,7 @@ from courtside.operators import (
 )
 from courtside.operators.cohorts import salary_history as history_rows
 from courtside.plans import reports
-from courtside.session import ensure_checkpoint_dir, work_folder
+from courtside.session import ensure_checkpoint_dir, stored_folder, work_folder
 from courtside.sources.tables import read_cohort_requests, read_players_raw, read_salaries_raw
 
 
@@ -483,3 +490,66 @@ def next_season_salary_forecast(spark: SparkSession, data_dir: str) -> DataFrame
 def salary_outlier_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Salary records far above the usual pay of their season and draft round."""
     return models.salary_outlier_flags(*_inputs(spark, data_dir))
+
+
+# Ledger -----------------------------------------------------------------------
+
+
+def _ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ledger.repaired_ledger(read_players_raw(spark, data_dir), read_salaries_raw(spark, data_dir))
+
+
+def repaired_salary_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The salary ledger; records that it cannot use are written to a quarantine table."""
+    rejected = ledger.rejected_records(read_salaries_raw(spark, data_dir))
+    rejected.write.mode("overwrite").parquet(stored_folder(spark, "ledger_quarantine", data_dir))
+    return _ledger(spark, data_dir)
+
+
+def player_master(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One settled record per player id."""
+    return masters.player_master(read_players_raw(spark, data_dir))
+
+
+def era_adjusted_career_earnings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per player: career earnings, also in multiples of each season's average pay."""
+    return careers.era_adjusted_career_earnings(_ledger(spark, data_dir))
+
+
+def team_change_pay_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per season: how pay changed for players who moved and for those who stayed."""
+    return careers.team_change_pay_effect(_ledger(spark, data_dir))
+
+
+def payroll_change_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per team and season: payroll change by arrivals, departures and raises."""
+    return careers.payroll_change_bridge(_ledger(spark, data_dir))
+
+
+def draft_team_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per drafting team: draftees' earnings against those of their year and round."""
+    return careers.draft_team_value(_roster(spark, data_dir), _ledger(spark, data_dir))
+
+
+def career_survival_by_round(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per draft round: the share of careers that outlast each number of seasons."""
+    return careers.career_survival_by_round(*_inputs(spark, data_dir))
+
+
+def cohort_pay_alerts(spark: SparkSession, data_dir: str, season: str | None = None, factor: float = 2.0) -> DataFrame:
+    """Per cohort request: players whose pay has jumped; new alerts are added to a stored table."""
+    found = alerts.cohort_pay_alerts(_roster(spark, data_dir), _requests(spark, data_dir), _ledger(spark, data_dir), season, factor)
+    path = work_folder(spark, "pay_alerts_found")
+    found.write.mode("overwrite").parquet(path)
+    found = spark.read.schema(found.schema).parquet(path)
+    alerts.send_new(found, stored_folder(spark, "pay_alerts", data_dir))
+    return found
+
+
+def mimic_salary_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Salary records of invented players; matching player records are written beside them."""
+    players, salaries = read_players_raw(spark, data_dir), read_salaries_raw(spark, data_dir)
+    ids = players.select("id").unionAll(salaries.select("player_id"))
+    prefix, secret, out = mimic.unused_prefix(ids), uuid.uuid4().hex, work_folder(spark, "mimic")
+    mimic.mimic_players(players, prefix, secret).write.mode("overwrite").parquet(f"{out}/players")
+    return mimic.mimic_salary_records(salaries, prefix, secret, f"{out}/salaries")

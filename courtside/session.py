@@ -8,6 +8,7 @@ fresh folder of its own.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -67,6 +68,11 @@ def work_folder(spark: SparkSession, name: str) -> str:
     return path
 
 
+def stored_folder(spark: SparkSession, name: str, source: str) -> str:
+    """The folder of one job's lasting table for one source folder, the same in every run."""
+    return f"{checkpoint_root(spark)}/courtside/{name}/{hashlib.sha256(source.encode()).hexdigest()[:16]}"
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Make sure ``DataFrame.checkpoint`` has a reliable folder to write to."""
     root = checkpoint_root(spark)

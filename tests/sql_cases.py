@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from courtside.operators import graph_sql, metrics_sql, quality_sql, requests_sql, seasons_sql, summaries_sql
+from courtside.operators import graph_sql, ledger_sql, metrics_sql, quality_sql, requests_sql, seasons_sql, summaries_sql
 from courtside.plans import jobs, steps
 
-_MODULES = (metrics_sql, quality_sql, requests_sql, seasons_sql, summaries_sql, graph_sql)
+_MODULES = (metrics_sql, quality_sql, requests_sql, seasons_sql, summaries_sql, graph_sql, ledger_sql)
 
 
 def sql_cases() -> dict[str, tuple]:
