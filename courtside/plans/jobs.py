@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from courtside.operators import (
     alerts,
     approx,
+    career_end,
     careers,
     cleaning,
     comparables,
@@ -553,3 +554,13 @@ def mimic_salary_records(spark: SparkSession, data_dir: str) -> DataFrame:
     prefix, secret, out = mimic.unused_prefix(ids), uuid.uuid4().hex, work_folder(spark, "mimic")
     mimic.mimic_players(players, prefix, secret).write.mode("overwrite").parquet(f"{out}/players")
     return mimic.mimic_salary_records(salaries, prefix, secret, f"{out}/salaries")
+
+
+def career_end_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who drops out after the last season but one, forecast and true; the forecast for the last one is stored."""
+    paid, drafted = _ledger(spark, data_dir), _roster(spark, data_dir)
+    last = career_end.last_year(paid)
+    if last is not None:
+        coming = career_end.career_end_forecast(paid, drafted, last).withColumn("season", F.lit(last))
+        coming.write.mode("overwrite").parquet(stored_folder(spark, "career_end_forecast", data_dir))
+    return career_end.tried_forecast(paid, drafted)
