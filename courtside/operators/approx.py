@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from courtside.functions.columns import salary_number
 from courtside.operators.cohorts import history_roster
-from courtside.operators.joins import skew_split_join
 from courtside.operators.seasons import numeric_salaries
 
 # Rank accuracy of the quantile sketch: rank error at most n / accuracy.
@@ -73,7 +72,7 @@ def sampled_season_salary_average(
     ``rate``. Seasons with no sampled numeric row keep a row with NULL mean.
     """
     copies = history_roster(roster).groupBy("player_Id").agg(F.count(F.lit(1)).alias("m"))
-    history = skew_split_join(salaries, copies, "player_Id").select(
+    history = salaries.join(copies, "player_Id").select(
         "season_Start", salary_number("salary").alias("v"), F.explode(F.sequence(F.lit(1), F.col("m").cast("int"))).alias("copy")
     )
     picked = F.rand(seed) < F.lit(rate)

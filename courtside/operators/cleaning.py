@@ -28,9 +28,12 @@ from courtside.functions.columns import (
     year_prefix,
 )
 from courtside.sources.tables import (
+    PLAYER_RAW_COLUMNS,
     PLAYER_REQUIRED_COLUMNS,
+    SALARY_RAW_COLUMNS,
     SALARY_REQUIRED_COLUMNS,
     require_columns,
+    with_raw_names,
 )
 
 # Roster columns, in output order.
@@ -52,16 +55,6 @@ ROSTER_COLUMNS: tuple[str, ...] = (
     "position",
 )
 
-# Roster columns that are doubles (NaN counts as missing there).
-DOUBLE_COLUMNS: tuple[str, ...] = (
-    "career_Ast",
-    "career_FG%",
-    "career_FG3%",
-    "career_FT%",
-    "career_PTS",
-    "career_TRB",
-)
-
 # Clean salary columns, in output order.
 SALARY_COLUMNS: tuple[str, ...] = ("player_Id", "salary", "season_End", "season_Start")
 
@@ -69,11 +62,21 @@ SALARY_COLUMNS: tuple[str, ...] = ("player_Id", "salary", "season_End", "season_
 HISTORY_COLUMNS: tuple[str, ...] = ROSTER_COLUMNS + ("salary", "season_End", "season_Start")
 
 
+def further_columns(raw: DataFrame, known: tuple[str, ...], taken: tuple[str, ...]) -> list[Column]:
+    """Columns that cleaning does not know; it passes them through. Their names must still be free."""
+    further = [c for c in raw.columns if c not in known]
+    if clash := {c.lower() for c in further} & {c.lower() for c in taken}:
+        raise ValueError(f"further columns have names of cleaned ones: {', '.join(sorted(clash))}")
+    return [F.col(f"`{c}`") for c in further]
+
+
 def typed_players(players_raw: DataFrame) -> DataFrame:
     """Raw players renamed and typed, before incomplete rows are removed.
 
     Draft pick and round stay text here; ``draft_numbers`` reads them later.
+    Columns beside the known raw ones follow, unchanged.
     """
+    players_raw = with_raw_names(players_raw)
     require_columns(players_raw, PLAYER_REQUIRED_COLUMNS, "players_raw")
     r = F.col
     return players_raw.select(
@@ -92,12 +95,17 @@ def typed_players(players_raw: DataFrame) -> DataFrame:
         year_prefix(r("draft_year")).alias("draft_Year"),
         r("name").alias("player_Name"),
         r("position"),
+        *further_columns(players_raw, PLAYER_RAW_COLUMNS, ROSTER_COLUMNS),
     )
 
 
-def _missing(name: str) -> Column:
-    c = F.col(f"`{name}`")
-    return (c.isNull() | F.isnan(c)) if name in DOUBLE_COLUMNS else c.isNull()
+def failed_columns(df: DataFrame) -> Column:
+    """The columns in which a row holds NULL or NaN, in their order."""
+    missing = []
+    for name, kind in df.dtypes:
+        c = F.col(f"`{name}`")
+        missing.append(F.when(c.isNull() | (F.isnan(c) if kind in ("double", "float") else F.lit(False)), F.lit(name)))
+    return F.array_compact(F.array(*missing))
 
 
 def clean_players(players_raw: DataFrame) -> DataFrame:
@@ -113,12 +121,8 @@ def rejected_player_rows(players_raw: DataFrame) -> DataFrame:
     accounted for exactly once.
     """
     typed = typed_players(players_raw)
-    failed = F.filter(
-        F.array(*[F.when(_missing(c), F.lit(c)) for c in ROSTER_COLUMNS]),
-        lambda x: x.isNotNull(),
-    )
     return (
-        typed.select(F.col("player_Id"), failed.alias("failed_columns"))
+        typed.select(F.col("player_Id"), failed_columns(typed).alias("failed_columns"))
         .where(F.size("failed_columns") > 0)
     )
 
@@ -144,35 +148,32 @@ def clean_salaries(salaries_raw: DataFrame) -> DataFrame:
     """Complete salary rows, renamed; salary stays text, values unchanged.
 
     ``team``, ``league`` and ``season`` are dropped first and play no part in
-    the completeness check. Empty strings and non-numeric text are kept.
+    the completeness check. Empty strings and non-numeric text are kept, as
+    are columns beside the known ones.
     """
+    return renamed_salaries(salaries_raw).na.drop(how="any")
+
+
+def renamed_salaries(salaries_raw: DataFrame) -> DataFrame:
+    """Salary rows with the columns that cleaning keeps, before incomplete rows are removed."""
+    salaries_raw = with_raw_names(salaries_raw)
     require_columns(salaries_raw, SALARY_REQUIRED_COLUMNS, "salaries_raw")
     return salaries_raw.select(
         F.col("player_id").alias("player_Id"),
         F.col("salary"),
         F.col("season_end").alias("season_End"),
         F.col("season_start").alias("season_Start"),
-    ).na.drop(how="any")
+        *further_columns(salaries_raw, SALARY_RAW_COLUMNS, SALARY_COLUMNS),
+    )
 
 
 def rejected_salary_rows(salaries_raw: DataFrame) -> DataFrame:
     """Raw salary rows that ``clean_salaries`` removes, with the NULL columns."""
-    require_columns(salaries_raw, SALARY_REQUIRED_COLUMNS, "salaries_raw")
-    renamed = salaries_raw.select(
-        F.col("player_id").alias("player_Id"),
-        F.col("salary"),
-        F.col("season_end").alias("season_End"),
-        F.col("season_start").alias("season_Start"),
-    )
-    return rejected_salary_projection(renamed)
+    return rejected_salary_projection(renamed_salaries(salaries_raw))
 
 
 def rejected_salary_projection(renamed: DataFrame) -> DataFrame:
     """``(player_Id, failed_columns)`` for renamed salary rows holding a NULL."""
-    failed = F.filter(
-        F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in SALARY_COLUMNS]),
-        lambda x: x.isNotNull(),
-    )
-    return renamed.select(F.col("player_Id"), failed.alias("failed_columns")).where(
+    return renamed.select(F.col("player_Id"), failed_columns(renamed).alias("failed_columns")).where(
         F.size("failed_columns") > 0
     )

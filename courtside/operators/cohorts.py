@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtside.operators.cleaning import ROSTER_COLUMNS
-from courtside.operators.joins import skew_split_join
 
 # select_cohort parameter -> roster column it filters.
 COHORT_FILTERS: tuple[tuple[str, str], ...] = (
@@ -108,21 +107,17 @@ def history_roster(roster: DataFrame) -> DataFrame:
     return roster.where(complete_row(roster))
 
 
-def salary_history(roster: DataFrame, salaries: DataFrame, split_hot: bool = True) -> DataFrame:
+def salary_history(roster: DataFrame, salaries: DataFrame) -> DataFrame:
     """One row per (roster row, salary record) of the same player.
 
     An inner equi-join on ``player_Id``: a player without salary rows and a
     salary row without a player both drop out, as do roster rows with a
     NULL draft pick or round. Row-level; the metric jobs aggregate salaries
-    per player before joining instead of materialising this. Players
-    holding a large share of the salary rows are joined through a broadcast
-    of their roster rows (``split_hot``), so their rows spread over all tasks.
+    per player before joining instead of materialising this. Players with very
+    many salary rows are left to adaptive execution, which splits their
+    partition over several tasks.
     """
-    complete = history_roster(roster)
-    if not split_hot:
-        return complete.join(salaries, "player_Id", "inner")
-    joined = skew_split_join(salaries, complete, "player_Id")
-    return joined.select("player_Id", *[c for c in complete.columns if c != "player_Id"], *[c for c in salaries.columns if c != "player_Id"])
+    return history_roster(roster).join(salaries, "player_Id", "inner")
 
 
 def cohort_diff(left: DataFrame, right: DataFrame) -> DataFrame:

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from courtside.functions.columns import salary_number
 from courtside.operators.cohorts import history_roster
-from courtside.operators.joins import skew_split_join
 from courtside.operators.metrics import player_salary_summary, salary_totals
 from courtside.operators.summaries import draft_pick_earnings_curve
 
@@ -162,7 +161,7 @@ def salary_outlier_flags(roster: DataFrame, salaries: DataFrame, fence: float =
     records = salaries.select("player_Id", "season_Start", "salary", salary_number("salary").alias("amount")).where(
         F.col("amount").isNotNull()
     )
-    rows = skew_split_join(records, slots, "player_Id")
+    rows = records.join(slots, "player_Id")
     usual = rows.groupBy("season_Start", "draft_Round").agg(
         F.percentile_approx("amount", [0.25, 0.5, 0.75], 10_000).alias("q"), F.count(F.lit(1)).alias("group_rows")
     )

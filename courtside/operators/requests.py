@@ -9,8 +9,8 @@ column, and a single hash join pairs every roster row with the requests it
 may satisfy. The remaining lists are then checked with ``array_contains``.
 Requests without any list match a constant key that every roster row emits.
 
-The request table is small and does not grow with the roster, so its keys
-are broadcast when a size check allows; otherwise the join shuffles.
+Spark sends the request keys to all tasks while they are few, and splits the
+partitions of keys that very many roster rows share.
 """
 
 from __future__ import annotations
@@ -41,9 +41,6 @@ _DRIVE_ORDER: tuple[str, ...] = ("draft_pick", "college", "draft_year", "draft_t
 
 _ALL = "*"
 
-# Most exploded request keys a broadcast may carry.
-BROADCAST_KEY_LIMIT = 200_000
-
 
 def _active(name: str) -> Column:
     c = F.col(_wanted(name))
@@ -78,48 +75,21 @@ def request_keys(requests: DataFrame) -> DataFrame:
     )
 
 
-def _roster_keys(roster: DataFrame, salts: int = 1) -> DataFrame:
-    """Each roster row once per filterable column, plus once under the open key.
-
-    With ``salts`` above 1 the open key carries one of ``salts`` values chosen
-    from the row, so rows meeting open requests spread over many partitions.
-    """
+def _roster_keys(roster: DataFrame) -> DataFrame:
+    """Each roster row once per filterable column, plus once under the open key."""
     keys = [F.struct(F.lit(f).alias("key_field"), F.col(c).cast("string").alias("key_value")) for f, c in REQUEST_FIELDS]
-    salt = F.lit("") if salts <= 1 else F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in roster.columns]), F.lit(salts)).cast("string")
-    keys.append(F.struct(F.lit(_ALL).alias("key_field"), salt.alias("key_value")))
-    return roster.select(*[F.col(f"`{c}`") for c in roster.columns], F.explode(F.array(*keys)).alias("key")).select(
-        *[F.col(f"`{c}`") for c in roster.columns], "key.key_field", "key.key_value"
-    )
-
+    keys.append(F.struct(F.lit(_ALL).alias("key_field"), F.lit("").alias("key_value")))
+    columns = [F.col(f"`{c}`") for c in roster.columns]
+    return roster.select(*columns, F.inline(F.array(*keys)))
 
-def _salted_keys(keys: DataFrame, salts: int) -> DataFrame:
-    """Open requests repeated once per salt value; other keys unchanged."""
-    open_keys = keys.where(F.col("key_field") == F.lit(_ALL)).drop("key_value").withColumn(
-        "key_value", F.explode(F.sequence(F.lit(0), F.lit(salts - 1)).cast("array<string>"))
-    )
-    return keys.where(F.col("key_field") != F.lit(_ALL)).unionByName(open_keys)
-
-
-# Salt values for the open key when request keys are too many to broadcast.
-OPEN_KEY_SALTS = 256
 
-
-def request_member_rows(roster: DataFrame, requests: DataFrame, broadcast_limit: int = BROADCAST_KEY_LIMIT) -> DataFrame:
+def request_member_rows(roster: DataFrame, requests: DataFrame) -> DataFrame:
     """``request_id`` plus every roster column, one row per (request, selected roster row).
 
     A roster row present k times appears k times; requests selecting nothing
-    are absent. Extra roster columns are carried along. The request keys are
-    counted first: up to ``broadcast_limit`` of them are broadcast; beyond
-    that the join shuffles, with the open key salted so that the roster rows
-    every open request selects do not all meet in one partition.
+    are absent. Extra roster columns are carried along.
     """
-    keys = request_keys(requests)
-    if keys.count() <= broadcast_limit:
-        joined = _roster_keys(roster).join(F.broadcast(keys), ["key_field", "key_value"], "inner")
-    else:
-        joined = _roster_keys(roster, OPEN_KEY_SALTS).join(
-            _salted_keys(keys, OPEN_KEY_SALTS), ["key_field", "key_value"], "inner"
-        )
+    joined = _roster_keys(roster).join(request_keys(requests), ["key_field", "key_value"], "inner")
     cond = F.lit(True)
     for f, c in REQUEST_FIELDS:
         cond = cond & (~_active(f) | F.coalesce(F.array_contains(F.col(_wanted(f)), F.col(f"`{c}`")), F.lit(False)))
@@ -258,7 +228,7 @@ def _pair_counter(limit: int = PAIR_MATRIX_LIMIT):
                 sets = [np.asarray(s, dtype=np.int64) for s in part["requests"]]
                 weights = part["weight"].to_numpy(dtype=np.float64)
                 local, inverse = np.unique(np.concatenate(sets), return_inverse=True)
-                if len(position) + len(local) > limit and ids:
+                if len(position) + sum(rid not in position for rid in local.tolist()) > limit and ids:
                     yield emit()
                     position, ids, total = {}, [], np.zeros((0, 0), dtype=np.float64)
                 for rid in local.tolist():
@@ -284,17 +254,17 @@ def _pair_counter(limit: int = PAIR_MATRIX_LIMIT):
 def cohort_request_overlap(roster: DataFrame, requests: DataFrame) -> DataFrame:
     """For each pair of requests a < b sharing roster rows: shared rows and Jaccard index.
 
-    Rows are distinct roster rows. Roster rows are grouped by the set of
+    Rows are distinct roster rows. They are grouped by the set of
     requests selecting them (bounded by the request count); each task folds
     its sets into a request-by-request count matrix, and one aggregation
     adds the matrices up. No per-row pair lists are ever built.
     """
-    cols = [F.col(f"`{c}`") for c in ROSTER_COLUMNS]
-    # Each distinct roster row gets a compact key; a request matches a row at most once.
-    rows = roster.select(*cols).distinct().select(F.sha2(F.to_json(F.struct(*cols)), 256).alias("row_key"), *cols)
-    members = request_member_rows(rows, requests).select("request_id", "row_key")
-    sets = members.groupBy("row_key").agg(F.sort_array(F.collect_list("request_id")).alias("requests"))
-    signatures = sets.groupBy("requests").agg(F.count(F.lit(1)).alias("weight"))
+    tested = [c for _, c in REQUEST_FIELDS]
+    # Requests look at six columns only: rows that agree in them are matched once, by their number.
+    rows = roster.select(*[F.col(f"`{c}`") for c in ROSTER_COLUMNS]).distinct()
+    kinds = rows.groupBy(*tested).agg(F.count(F.lit(1)).alias("weight"))
+    sets = request_member_rows(kinds, requests).groupBy(*tested, "weight").agg(F.sort_array(F.collect_list("request_id")).alias("requests"))
+    signatures = sets.groupBy("requests").agg(F.sum("weight").alias("weight"))
     schema = T.StructType(
         [
             T.StructField("request_a", T.LongType()),

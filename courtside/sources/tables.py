@@ -80,10 +80,40 @@ PLAYER_RAW_SCHEMA = StructType([StructField(c, StringType(), True) for c in PLAY
 SALARY_RAW_SCHEMA = StructType([StructField(c, StringType(), True) for c in SALARY_RAW_COLUMNS])
 
 
+# Headers of player exports that differ from the raw column names by more than upper and lower case.
+EXPORT_HEADERS: dict[str, str] = {
+    "_id": "id",
+    "birthDate": "birth_date",
+    "birthPlace": "birth_place",
+    "career_FG%": "career_fg_pct",
+    "career_FG3%": "career_fg3_pct",
+    "career_FT%": "career_ft_pct",
+    "career_eFG%": "career_efg_pct",
+    "highSchool": "high_school",
+}
+
+
 class MissingColumnsError(ValueError):
     """A raw input lacks columns a job needs."""
 
 
+def with_raw_names(df: DataFrame) -> DataFrame:
+    """The same rows with the raw names of player and salary columns, whichever headers they came with.
+
+    Columns of other names stay as they are, as does an export header beside
+    a column that has the raw name already.
+    """
+    raw = {c.lower(): c for c in (*PLAYER_RAW_COLUMNS, *SALARY_RAW_COLUMNS)}
+    exported = {header.lower(): name for header, name in EXPORT_HEADERS.items()}
+    present = {c.lower() for c in df.columns}
+    renamed = {}
+    for column in df.columns:
+        name = raw.get(column.lower()) or exported.get(column.lower(), column)
+        if name != column and (name.lower() == column.lower() or name not in present):
+            renamed[column] = name
+    return df.withColumnsRenamed(renamed) if renamed else df
+
+
 def require_columns(df: DataFrame, required: Iterable[str], what: str = "input") -> DataFrame:
     """Return ``df`` unchanged, or raise when any required column is absent."""
     present = set(df.columns)
@@ -105,13 +135,13 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def read_players_raw(spark: SparkSession, folder: str) -> DataFrame:
     """Raw player rows, checked for the columns cleaning needs."""
-    return require_columns(read_table(spark, folder, "players_raw"), PLAYER_REQUIRED_COLUMNS, "players_raw")
+    return require_columns(with_raw_names(read_table(spark, folder, "players_raw")), PLAYER_REQUIRED_COLUMNS, "players_raw")
 
 
 def read_salaries_raw(spark: SparkSession, folder: str) -> DataFrame:
     """Raw salary rows, checked for the columns cleaning needs."""
     return require_columns(
-        read_table(spark, folder, "salaries_raw"), SALARY_REQUIRED_COLUMNS, "salaries_raw"
+        with_raw_names(read_table(spark, folder, "salaries_raw")), SALARY_REQUIRED_COLUMNS, "salaries_raw"
     )
 
 
@@ -123,6 +153,8 @@ def read_cohort_requests(spark: SparkSession, folder: str) -> DataFrame:
 def read_csv_text(spark: SparkSession, path: str | list[str], required: Iterable[str], multi_line: bool = False) -> DataFrame:
     """Read CSV files with a header, every column as text, bound by header name in every file.
 
+    Headers may be the raw column names or those of ``EXPORT_HEADERS``.
+
     Spark binds all files of one read by the first one's header, so files
     are grouped by their header lines and each group is read by itself.
     Inference is off, so every column stays a string, and surrounding spaces
@@ -151,5 +183,5 @@ def read_csv_text(spark: SparkSession, path: str | list[str], required: Iterable
             groups.setdefault(header, []).append(file)
     if not groups:
         raise MissingColumnsError(f"CSV input {path} has no header")
-    parts = [require_columns(reader.csv(group), required, f"CSV input {group[0]}") for group in groups.values()]
+    parts = [require_columns(with_raw_names(reader.csv(group)), required, f"CSV input {group[0]}") for group in groups.values()]
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import pytest
 
-from courtside.operators import quantiles
 from courtside.operators.seasons import season_salary_gini
 
 SALARIES = "player_Id string, salary string, season_End string, season_Start string"
@@ -38,9 +37,7 @@ def _expected():
     return {s: (len(v), sum(v), _gini(v)) for s, v in seasons.items()}
 
 
-@pytest.mark.parametrize("small_group", [1_000_000, 0])
-def test_gini_matches_direct_computation(spark, monkeypatch, small_group):
-    monkeypatch.setattr(quantiles, "SMALL_GROUP", small_group)
+def test_gini_matches_direct_computation(spark):
     got = {r[0]: (r[1], r[2], r[3]) for r in season_salary_gini(spark.createDataFrame(ROWS, SALARIES)).collect()}
     expected = _expected()
     assert got.keys() == expected.keys()

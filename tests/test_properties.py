@@ -97,6 +97,11 @@ def test_request_members_same_with_and_without_broadcast(spark, small_dir):
 
     roster = cleaning.build_roster(read_players_raw(spark, small_dir))
     reqs = read_cohort_requests(spark, small_dir)
-    broadcast = requests.request_member_rows(roster, reqs).select("request_id", "player_Id")
-    shuffled = requests.request_member_rows(roster, reqs, broadcast_limit=0).select("request_id", "player_Id")
-    assert _rows(broadcast) == _rows(shuffled)
+    members = requests.request_member_rows(roster, reqs).select("request_id", "player_Id")
+    broadcast, setting = _rows(members), "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")
+    try:
+        assert _rows(members.select("*")) == broadcast
+    finally:
+        spark.conf.set(setting, before)
