@@ -9,12 +9,12 @@ chunk once and puts ids back by position with array operations.
 from __future__ import annotations
 
 from array import array
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 
-#: Most characters that a table may hold between two calls, each chunk counting 30 besides its own.
+#: Most characters that a table may usually hold between two calls, each chunk counting 30 besides its own.
 TABLE_SIZE = 6_000_000
 
 
@@ -25,13 +25,15 @@ class ChunkTable:
     byte, whether a chunk may start there; a text's first byte always does.
     """
 
-    def __init__(self, segment: Callable[[list[str]], list[list[int]]], cuts: Callable[[np.ndarray], np.ndarray]) -> None:
-        self.segment, self.cuts = segment, cuts
+    def __init__(
+        self, segment: Callable[[list[str]], Iterable[Sequence[int]]], cuts: Callable[[np.ndarray], np.ndarray], limit: int = TABLE_SIZE
+    ) -> None:
+        self.segment, self.cuts, self.limit = segment, cuts, limit
         self.known: dict[str, bytes] = {}
         self.size = 0
 
     def _packed(self, chunks: list[str]) -> list[bytes]:
-        if self.size > TABLE_SIZE:
+        if self.size > self.limit:
             self.known.clear()
             self.size = 0
         new = [chunk for chunk in chunks if chunk not in self.known]

@@ -13,7 +13,8 @@ import os
 import struct
 import uuid
 import zlib
-from collections.abc import Iterator
+from array import array
+from collections.abc import Callable, Iterator
 from functools import cache
 
 import numpy as np
@@ -118,6 +119,31 @@ def _chunk_starts(data: np.ndarray) -> np.ndarray:
     return cut
 
 
+#: Characters that a worker's table may hold, each chunk counting 30 besides its own: about 250 MB.
+TABLE_SIZE = 40_000_000
+
+#: New chunks are put together into texts of about so many bytes, which cost far less to encode.
+JOINED_BYTES = 20_000
+
+
+def encode_joined(encode: Callable[[list[str]], list[list[int]]], token_bytes: np.ndarray, chunks: list[str]) -> Iterator[array]:
+    """The ids of each chunk, encoded within long texts of chunks that could follow each other.
+
+    Where a chunk may start, no token crosses, so that the tokens' lengths in
+    bytes tell which chunk each belongs to.
+    """
+    encoded = [chunk.encode() for chunk in chunks]
+    ends = np.cumsum([len(x) for x in encoded])
+    starts, data = ends - [len(x) for x in encoded], b"".join(encoded)
+    apart = ~_chunk_starts(np.frombuffer(data, "u1"))[starts] | (np.diff(starts // JOINED_BYTES, prepend=-1) > 0)
+    firsts = np.flatnonzero(apart)
+    bounds = [*starts[firsts].tolist(), len(data)]
+    ids = np.concatenate([np.array(x, "<u4") for x in encode([data[a:b].decode() for a, b in zip(bounds, bounds[1:])])])
+    upto = np.searchsorted(np.cumsum(token_bytes[ids]), ends, "right").tolist()
+    for a, b in zip([0, *upto], upto):
+        yield array("I", ids[a:b].tobytes())
+
+
 @cache
 def _table(tokenizer: str) -> tuple[ChunkTable, int]:
     """This worker's table for a byte-level tokenizer, and the bytes that one of its ids needs."""
@@ -125,8 +151,11 @@ def _table(tokenizer: str) -> tuple[ChunkTable, int]:
     from tokenizers import Tokenizer
 
     model = Tokenizer.from_str(tokenizer)
-    encode = lambda chunks: [x.ids for x in model.encode_batch_fast(chunks, add_special_tokens=False)]
-    return ChunkTable(encode, _chunk_starts), 2 if model.get_vocab_size() <= 1 << 16 else 4
+    encode = lambda texts: [x.ids for x in model.encode_batch_fast(texts, add_special_tokens=False)]
+    # A byte-level vocabulary writes each byte as one character.
+    token_bytes = np.array([len(model.id_to_token(i)) for i in range(model.get_vocab_size())])
+    table = ChunkTable(lambda chunks: encode_joined(encode, token_bytes, chunks), _chunk_starts, TABLE_SIZE)
+    return table, 2 if model.get_vocab_size() <= 1 << 16 else 4
 
 
 def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str) -> DataFrame:
