@@ -19,14 +19,14 @@ TABLE_SIZE = 6_000_000
 
 
 class ChunkTable:
-    """``segment`` gives the ids of each chunk of a list; ``cuts`` says where chunks start.
+    """``segment`` gives the ids of each chunk of a list, as numbers or packed in four bytes each; ``cuts`` says where chunks start.
 
     ``cuts`` takes the UTF-8 bytes of several texts and returns, for each
     byte, whether a chunk may start there; a text's first byte always does.
     """
 
     def __init__(
-        self, segment: Callable[[list[str]], Iterable[Sequence[int]]], cuts: Callable[[np.ndarray], np.ndarray], limit: int = TABLE_SIZE
+        self, segment: Callable[[list[str]], Iterable[Sequence[int] | bytes]], cuts: Callable[[np.ndarray], np.ndarray], limit: int = TABLE_SIZE
     ) -> None:
         self.segment, self.cuts, self.limit = segment, cuts, limit
         self.known: dict[str, bytes] = {}
@@ -38,7 +38,7 @@ class ChunkTable:
             self.size = 0
         new = [chunk for chunk in chunks if chunk not in self.known]
         for chunk, ids in zip(new, self.segment(new) if new else [], strict=True):
-            self.known[chunk] = array("I", ids).tobytes()
+            self.known[chunk] = ids if isinstance(ids, bytes) else array("I", ids).tobytes()
             self.size += len(chunk) + 30
         return [self.known[chunk] for chunk in chunks]
 

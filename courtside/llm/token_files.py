@@ -13,7 +13,6 @@ import os
 import struct
 import uuid
 import zlib
-from array import array
 from collections.abc import Callable, Iterator
 from functools import cache
 
@@ -119,15 +118,15 @@ def _chunk_starts(data: np.ndarray) -> np.ndarray:
     return cut
 
 
-#: Characters that a worker's table may hold, each chunk counting 30 besides its own: about 250 MB.
-TABLE_SIZE = 40_000_000
+#: Characters that a worker's table may hold, each chunk counting 30 besides its own: about 400 MB.
+TABLE_SIZE = 80_000_000
 
 #: New chunks are put together into texts of about so many bytes, which cost far less to encode.
 JOINED_BYTES = 20_000
 
 
-def encode_joined(encode: Callable[[list[str]], list[list[int]]], token_bytes: np.ndarray, chunks: list[str]) -> Iterator[array]:
-    """The ids of each chunk, encoded within long texts of chunks that could follow each other.
+def encode_joined(encode: Callable[[list[str]], list[list[int]]], token_bytes: np.ndarray, chunks: list[str]) -> list[bytes]:
+    """The packed ids of each chunk, encoded within long texts of chunks that could follow each other.
 
     Where a chunk may start, no token crosses, so that the tokens' lengths in
     bytes tell which chunk each belongs to.
@@ -139,9 +138,8 @@ def encode_joined(encode: Callable[[list[str]], list[list[int]]], token_bytes: n
     firsts = np.flatnonzero(apart)
     bounds = [*starts[firsts].tolist(), len(data)]
     ids = np.concatenate([np.array(x, "<u4") for x in encode([data[a:b].decode() for a, b in zip(bounds, bounds[1:])])])
-    upto = np.searchsorted(np.cumsum(token_bytes[ids]), ends, "right").tolist()
-    for a, b in zip([0, *upto], upto):
-        yield array("I", ids[a:b].tobytes())
+    upto, packed = (4 * np.searchsorted(np.cumsum(token_bytes[ids]), ends, "right")).tolist(), ids.tobytes()
+    return [packed[a:b] for a, b in zip([0, *upto], upto)]
 
 
 @cache
