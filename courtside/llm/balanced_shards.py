@@ -90,7 +90,7 @@ def shard_documents(docs: DataFrame, n_shards: int = 16) -> DataFrame:
     ``text_crc32``, ``law`` (``rows``), ``shard``, ``slot`` (the row's place
     in its shard, from 0 without gaps) and ``grown_shard`` (NULL: this law
     does not fix where rows go when shards are added). NULL and empty texts
-    are equal to each other but link nothing.
+    are equal to each other and stay together like any others.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     text = whole_text()
@@ -98,11 +98,11 @@ def shard_documents(docs: DataFrame, n_shards: int = 16) -> DataFrame:
         "doc_id",
         (F.octet_length(text) + 1).cast("long").alias("size"),
         F.crc32(text.cast("binary")).alias("text_crc32"),
-        F.when(text != "", F.struct(F.xxhash64(text).alias("a"), F.xxhash64(F.lit(1), text).alias("b"))).alias("group"),
+        F.struct(F.xxhash64(text).alias("a"), F.xxhash64(F.lit(1), text).alias("b")).alias("group"),
         F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)).alias("place"),
     )
     nodes = nodes.withColumn("shard", F.pmod(F.shiftright("place", 20), F.lit(n_shards)).cast("int")).checkpoint()
-    shared = nodes.where("group is not null").groupBy("group").agg(F.count(F.lit(1)).alias("copies")).where("copies > 1")
+    shared = nodes.groupBy("group").agg(F.count(F.lit(1)).alias("copies")).where("copies > 1")
     nodes = nodes.join(shared, "group", "left").checkpoint()
     total = nodes.count()
     quota = [total // n_shards + (i < total % n_shards) for i in range(n_shards)]
