@@ -20,8 +20,13 @@ BUDGET_SHARE = 0.9
 
 
 def with_known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Put the predicted language into ``lang``; documents without one leave."""
+    """Put the predicted language into ``lang``; documents without one leave.
+
+    If no document has a label to learn from, all with a letter stay as they are.
+    """
     profiles = language_id.language_profiles(docs)
+    if not profiles:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = docs.withColumn("lang", language_id.language(F.col("text"), profiles)["lang"])
     return found.where(F.col("lang") != language_id.UNDETERMINED)
 
