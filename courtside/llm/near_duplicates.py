@@ -9,7 +9,9 @@ the groups that remain, by their full sets.
 
 Equal sets are one node throughout. Groups are compared block by block, and a
 comparison reports only enough links to connect what it found, so that neither
-a large group nor its pairs ever stand in one task or table.
+a large group nor its pairs ever stand in one task or table. Members that two
+rounds of random blocks have connected are not compared again, so that a large
+group of near copies costs work in proportion to its size.
 """
 
 from __future__ import annotations
@@ -24,9 +26,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtside.llm.components import connected_components
-from courtside.llm.run_hashes import RunHashes, mixed
+from courtside.llm.run_hashes import mixed, word_hashes
 from courtside.llm.text import pieces, send_few_rows, slices
-from courtside.session import ensure_checkpoint_dir
+from courtside.session import ensure_checkpoint_dir, work_folder
 
 SHINGLE = 5
 
@@ -43,8 +45,9 @@ MANTISSA = 10
 #: Least estimated similarity to go on with: four standard errors below the threshold.
 ESTIMATE = 0.60
 
-#: Most documents on each side of a comparison.
-BLOCK = 256
+#: Mean number of documents in a block, and most shingles that they have on average.
+BLOCK, LOAD = 256, 1 << 21
+
 
 @cache
 def _constants() -> tuple[np.ndarray, np.ndarray]:
@@ -67,7 +70,7 @@ def shingle_sets(texts: list[str]) -> Iterator[np.ndarray]:
     space = (data == 32) | ((data >= 9) & (data <= 13))
     starts = np.flatnonzero(~space & np.concatenate(([True], space[:-1])))
     stops = np.flatnonzero(space & np.concatenate(([False], ~space[:-1])))
-    words = RunHashes(data).between(starts, stops)
+    words = word_hashes(data, starts, stops)
     counts = np.diff(np.searchsorted(starts, ends), prepend=0)
     n = max(0, len(words) - SHINGLE + 1)
     shingles = np.zeros(n, "u8")
@@ -135,38 +138,64 @@ def spanning_links(linked: np.ndarray) -> Iterator[tuple[int, int]]:
                 yield from ((node, other) for other in found.tolist())
 
 
-def links_within(members: DataFrame, compare: Callable[[list[bytes]], np.ndarray]) -> DataFrame:
-    """Link members (``id``, ``data``) of the same ``group`` that ``compare`` finds alike.
-
-    Groups are cut into blocks, and every two blocks of a group meet once.
-    """
+def _links_in_cells(cells: DataFrame, compare: Callable[[list[bytes]], np.ndarray]) -> DataFrame:
+    """Link members (``id``, ``data``) of the same ``group`` and ``cell`` that ``compare`` finds alike."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, cell = [], None
+        held, here = {}, None
 
         def found() -> Iterator[pa.RecordBatch]:
             if len(held) > 1:
-                links = [(held[i][0], held[j][0]) for i, j in spanning_links(compare([data for _, data in held]))]
+                ids = list(held)
+                links = [(ids[i], ids[j]) for i, j in spanning_links(compare(list(held.values())))]
                 if links:
                     yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*links)], ["a", "b"])
 
         for batch in pieces(batches):
-            columns = [batch[c].to_pylist() for c in ("group", "i", "j", "id", "data")]
-            for group, i, j, node, data in zip(*columns):
-                if cell != (group, i, j):
+            columns = [batch[c].to_pylist() for c in ("group", "cell", "id", "data")]
+            for group, cell, node, data in zip(*columns):
+                if here != (group, cell):
                     yield from found()
-                    held, cell = [], (group, i, j)
-                held.append((node, data))
+                    held, here = {}, (group, cell)
+                held[node] = data
         yield from found()
 
-    blocks = members.groupBy("group").count().where("count > 1")
-    blocks = blocks.select("group", F.ceil(F.col("count") / BLOCK).cast("int").alias("n"))
-    own = F.pmod(F.xxhash64("id"), F.col("n")).cast("int")
-    placed = members.join(blocks, "group").withColumn("own", own)
-    placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n") - 1)))
-    cells = placed.select("group", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "id", "data")
-    cells = cells.repartition("group", "i", "j").sortWithinPartitions("group", "i", "j")
-    return cells.mapInArrow(scan, "a long, b long")
+    # In the order of ids, links of several groups lead to the same smallest members.
+    cells = cells.select("group", "cell", "id", "data").repartition("group", "cell")
+    return cells.sortWithinPartitions("group", "cell", "id").mapInArrow(scan, "a long, b long")
+
+
+def links_within(
+    members: DataFrame, with_data: Callable[[DataFrame], DataFrame], compare: Callable[[list[bytes]], np.ndarray]
+) -> DataFrame:
+    """Links that connect members of a group as all pairs that ``compare`` finds alike would.
+
+    ``members`` has ``group``, ``id`` and ``size``; ``with_data`` adds ``data``
+    to rows with an ``id``. A group larger than a block is cut into random
+    blocks twice, which connects most near copies. Members outside their
+    group's largest part then meet all others, block by block.
+    """
+    weight = F.greatest(F.col("size"), F.lit(LOAD // BLOCK))
+    groups = members.groupBy("group").agg(F.count(F.lit(1)).alias("count"), F.ceil(F.sum(weight) / LOAD).alias("n"))
+    placed = members.join(groups.where("count > 1").select("group", "n"), "group")
+    block = lambda salt, n: F.pmod(F.xxhash64(F.lit(salt), "id"), n)
+    twice = F.when(F.col("n") == 1, F.array(F.lit(0).cast("long"))).otherwise(F.array(block(0, F.col("n")), F.col("n") + block(1, F.col("n"))))
+    found = _links_in_cells(with_data(placed.select("group", "id", F.explode(twice).alias("cell"))), compare).checkpoint()
+
+    large = placed.where("n > 1").select("group", "id", "n")
+    if large.isEmpty():
+        return found
+    large = large.join(connected_components(found), "id", "left").withColumn("part", F.coalesce("component", "id"))
+    parts = large.groupBy("group", "part").agg(F.count(F.lit(1)).alias("count"))
+    main = parts.groupBy("group").agg(F.max_by("part", F.struct("count", "part")).alias("main"), F.sum("count").alias("all"), F.max("count").alias("most"))
+    rest = main.where("all > most").select("group", "main", F.ceil((F.col("all") - F.col("most")) * F.lit(1.0) / BLOCK).alias("m"))
+    left = large.join(rest, "group").withColumn("m", F.least("m", "n"))
+    # Cell (i, j) holds block i of those outside the largest part, and block j of all.
+    span = lambda n: F.sequence(F.lit(0).cast("long"), n - 1)
+    by_all = F.transform(span(F.col("m")), lambda i: i * F.col("n") + block(0, F.col("n")))
+    by_rest = F.transform(span(F.col("n")), lambda j: block(2, F.col("m")) * F.col("n") + j)
+    both = F.when(F.col("part") == F.col("main"), by_all).otherwise(F.array_union(by_all, by_rest))
+    return found.unionByName(_links_in_cells(with_data(left.select("group", "id", F.explode(both).alias("cell"))), compare))
 
 
 def _signed(docs: DataFrame) -> DataFrame:
@@ -187,7 +216,7 @@ def _signed(docs: DataFrame) -> DataFrame:
     )
 
 
-def _with_sets(nodes: DataFrame, docs: DataFrame) -> DataFrame:
+def _with_sets(rows: DataFrame, docs: DataFrame) -> DataFrame:
     """Add the shingle sets of the documents that stand for nodes."""
 
     @F.arrow_udf("binary")
@@ -195,8 +224,8 @@ def _with_sets(nodes: DataFrame, docs: DataFrame) -> DataFrame:
         for texts in batches:
             yield pa.array((s.tobytes() for part in slices(texts) for s in shingle_sets(part)), pa.binary())
 
-    texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text").join(nodes, "id").dropDuplicates(["id"])
-    return texts.select("group", "id", sets("text").alias("data"))
+    texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text").join(rows.select("id"), "id", "left_semi")
+    return texts.dropDuplicates(["id"]).select("id", sets("text").alias("data")).join(rows, "id")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -213,21 +242,24 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     send_few_rows(docs)
     signed = _signed(docs).checkpoint()
     nodes = signed.where("key is not null and doc_id is not null")
-    nodes = nodes.groupBy("key", "registers").agg(F.min("doc_id").alias("id")).checkpoint()
+    nodes = nodes.groupBy("key", "registers", F.col("n_shingles").alias("size")).agg(F.min("doc_id").alias("id")).checkpoint()
 
     band = lambda i: F.xxhash64(F.lit(i), F.substring(F.col("registers"), 2 * ROWS * i + 1, 2 * ROWS))
     banded = nodes.select("id", F.explode(F.array(*[band(i) for i in range(BANDS)])).alias("group"))
     shared = banded.groupBy("group").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("group")
-    candidates = banded.join(shared, "group").join(nodes.select("id", F.col("registers").alias("data")), "id")
+    candidates = banded.join(shared, "group").withColumn("size", F.lit(0).cast("long"))
+    signs = nodes.select("id", F.col("registers").alias("data"))
     width = BANDS * ROWS
 
     def similar(data: list[bytes]) -> np.ndarray:
         held = np.frombuffer(b"".join(data), "<u2").reshape(-1, width)
         return estimated(held, held) >= ESTIMATE
 
-    groups = connected_components(links_within(candidates, similar)).withColumnRenamed("component", "group")
-    texts = _with_sets(groups, docs)
-    links = links_within(texts, lambda data: alike([np.frombuffer(x, "u8") for x in data]))
+    groups = connected_components(links_within(candidates, lambda rows: rows.join(signs, "id"), similar))
+    members = groups.withColumnRenamed("component", "group").join(nodes.select("id", "size"), "id")
+    links = links_within(
+        members, lambda rows: _with_sets(rows, docs), lambda data: alike([np.frombuffer(x, "u8") for x in data])
+    )
     found = connected_components(links)
 
     classes = nodes.join(found, "id", "left").select("key", F.coalesce("component", "id").alias("component"))
@@ -238,6 +270,21 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def one_of_each(docs: DataFrame) -> DataFrame:
-    """The documents that stand for their groups of near copies, one row each, with all columns."""
-    kept = near_duplicates(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    """The documents that stand for their groups of near copies, one row each, with all columns.
+
+    Of a group the document with the smallest id stays. Rows without an id, or
+    whose id other texts have too, are told apart by their texts and stand
+    behind all others.
+    """
+    number = "_".join(["number", *docs.columns])  # longer than any column's name
+    digest = F.xxhash64("text")
+    texts = docs.where("doc_id is not null").groupBy("doc_id").agg(F.min(digest).alias("low"), F.max(digest).alias("high"))
+    # Written, so that Spark knows how small this table is and leaves the texts where they are.
+    path = work_folder(docs.sparkSession, "shared-ids")
+    texts.where("low != high").select(F.col("doc_id").alias(number)).write.mode("overwrite").parquet(path)
+    shared = docs.sparkSession.read.schema(f"`{number}` {dict(docs.dtypes)['doc_id']}").parquet(path)
+    own = F.when(F.col(number).isNull(), docs["doc_id"].cast("long"))
+    by_text = F.shiftrightunsigned(F.xxhash64(docs["doc_id"], docs["text"]), 2).bitwiseOR(F.lit(1 << 62))
+    numbered = docs.join(shared, docs["doc_id"] == F.col(number), "left").select(*[docs[c] for c in docs.columns], F.coalesce(own, by_text).alias(number))
+    kept = near_duplicates(numbered.select(F.col(number).alias("doc_id"), "text")).where("kept").select(F.col("doc_id").alias(number))
+    return numbered.join(kept, number, "left_semi").dropDuplicates([number]).select(docs.columns)

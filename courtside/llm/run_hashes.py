@@ -45,3 +45,40 @@ class RunHashes:
         """Hashes of all runs of this length, by start."""
         n = max(0, len(self.sums) - length)
         return mixed((self.sums[length:] - self.sums[:n]) * self.inverse[:n]) if n else self.sums[:0]
+
+
+#: Hashes of words are taken modulo this prime, twice.
+PRIME = (1 << 31) - 1
+
+
+def _folded(x: np.ndarray) -> np.ndarray:
+    """A smaller number with the same remainder."""
+    return (x & np.uint64(PRIME)) + (x >> np.uint64(31))
+
+
+@cache
+def _prime_factors(n: int, seed: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Random codes of the bytes, and the powers of a random base and of its inverse."""
+    random = np.random.default_rng(seed)
+    base = int(random.integers(1 << 16, PRIME))
+    tables = []
+    for factor in (base, pow(base, -1, PRIME)):
+        powers = np.ones(1, "u8")
+        while len(powers) < n:
+            powers = np.concatenate((powers, powers * np.uint64(pow(factor, len(powers), PRIME)) % np.uint64(PRIME)))
+        tables.append(powers)
+    return random.integers(1, PRIME, 256, "u8"), *tables
+
+
+def word_hashes(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """Hashes of runs by two polynomials modulo a prime.
+
+    Modulo a power of two, long words of a few regular patterns agree under
+    every base; here different words agree only by chance.
+    """
+    both = []
+    for seed in (7, 11):
+        codes, powers, inverse = _prime_factors(1 << max(16, len(data).bit_length()), seed)
+        sums = np.concatenate((np.zeros(1, "u8"), np.cumsum(_folded(codes[data] * powers[: len(data)]), dtype="u8")))
+        both.append((sums[stops] - sums[starts]) % np.uint64(PRIME) * inverse[starts] % np.uint64(PRIME))
+    return mixed(both[0] << np.uint64(32) | both[1])
