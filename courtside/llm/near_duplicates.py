@@ -9,9 +9,9 @@ the groups that remain, by their full sets.
 
 Equal sets are one node throughout. Groups are compared block by block, and a
 comparison reports only enough links to connect what it found, so that neither
-a large group nor its pairs ever stand in one task or table. Members that two
-rounds of random blocks have connected are not compared again, so that a large
-group of near copies costs work in proportion to its size.
+a large group nor its pairs ever stand in one task or table. A few members meet
+all others first, and those that this connects are not compared again, so that
+a large group of near copies costs work in proportion to its size.
 """
 
 from __future__ import annotations
@@ -48,6 +48,9 @@ ESTIMATE = 0.60
 #: Mean number of documents in a block, and most shingles that they have on average.
 BLOCK, LOAD = 256, 1 << 21
 
+#: Mean number of members that stand in every block of a large group, to connect the blocks.
+HUBS = 16
+
 
 @cache
 def _constants() -> tuple[np.ndarray, np.ndarray]:
@@ -172,15 +175,18 @@ def links_within(
 
     ``members`` has ``group``, ``id`` and ``size``; ``with_data`` adds ``data``
     to rows with an ``id``. A group larger than a block is cut into random
-    blocks twice, which connects most near copies. Members outside their
-    group's largest part then meet all others, block by block.
+    blocks, with the same few members in each, which connects most near
+    copies. Members outside their group's largest part then meet all others,
+    block by block.
     """
     weight = F.greatest(F.col("size"), F.lit(LOAD // BLOCK))
     groups = members.groupBy("group").agg(F.count(F.lit(1)).alias("count"), F.ceil(F.sum(weight) / LOAD).alias("n"))
-    placed = members.join(groups.where("count > 1").select("group", "n"), "group")
-    block = lambda salt, n: F.pmod(F.xxhash64(F.lit(salt), "id"), n)
-    twice = F.when(F.col("n") == 1, F.array(F.lit(0).cast("long"))).otherwise(F.array(block(0, F.col("n")), F.col("n") + block(1, F.col("n"))))
-    found = _links_in_cells(with_data(placed.select("group", "id", F.explode(twice).alias("cell"))), compare).checkpoint()
+    placed = members.join(groups.where("count > 1"), "group").select("group", "id", "count", "n")
+    # Other blocks in each group, so that those who miss each other in one may meet in the next.
+    block = lambda salt, n: F.pmod(F.xxhash64(F.lit(salt), "group", "id"), n)
+    span = lambda n: F.sequence(F.lit(0).cast("long"), n - 1)
+    blocks = F.when(block(1, F.col("count")) < HUBS, span(F.col("n"))).otherwise(F.array(block(0, F.col("n"))))
+    found = _links_in_cells(with_data(placed.select("group", "id", F.explode(blocks).alias("cell"))), compare).checkpoint()
 
     large = placed.where("n > 1").select("group", "id", "n")
     if large.isEmpty():
@@ -191,7 +197,6 @@ def links_within(
     rest = main.where("all > most").select("group", "main", F.ceil((F.col("all") - F.col("most")) * F.lit(1.0) / BLOCK).alias("m"))
     left = large.join(rest, "group").withColumn("m", F.least("m", "n"))
     # Cell (i, j) holds block i of those outside the largest part, and block j of all.
-    span = lambda n: F.sequence(F.lit(0).cast("long"), n - 1)
     by_all = F.transform(span(F.col("m")), lambda i: i * F.col("n") + block(0, F.col("n")))
     by_rest = F.transform(span(F.col("n")), lambda j: block(2, F.col("m")) * F.col("n") + j)
     both = F.when(F.col("part") == F.col("main"), by_all).otherwise(F.array_union(by_all, by_rest))
