@@ -134,3 +134,44 @@ changes AS (
 SELECT DISTINCT request_id, player_Id, season_Start, pay, prev_season, prev_pay
 FROM changes JOIN members USING (player_Id)
 WHERE season_Start = (SELECT max(season_Start) FROM ledger) AND prev_pay > 0 AND pay >= 2 * prev_pay"""
+
+
+DROPOUT_WARNING_BACKTEST_SQL = with_ledger(
+    """SELECT season, share, count(*)::BIGINT AS judged, count(*) FILTER (gone)::BIGINT AS dropped,
+  count(*) FILTER (pay <= share * before)::BIGINT AS warnings, count(*) FILTER (gone AND pay <= share * before)::BIGINT AS hits,
+  count(*) FILTER (gone AND pay <= share * before) / nullif(count(*) FILTER (pay <= share * before), 0) AS precision,
+  count(*) FILTER (gone AND pay <= share * before) / nullif(count(*) FILTER (gone), 0) AS recall
+FROM judged, (SELECT unnest([0.25, 0.5, 0.75, 1.0])::DOUBLE AS share)
+WHERE before > 0 AND season < (SELECT max(season) FROM pays) GROUP BY season, share""",
+    """pays AS (
+  SELECT player_Id, CAST(season_Start AS INTEGER) AS season, sum(amount) AS pay FROM ledger
+  WHERE regexp_full_match(season_Start, '[0-9]{4}') GROUP BY ALL
+),
+judged AS (
+  SELECT *, (SELECT arg_max(b.pay, b.season) FROM pays b WHERE b.player_Id = p.player_Id AND b.season < p.season) AS before,
+    NOT EXISTS (SELECT 1 FROM pays a WHERE a.player_Id = p.player_Id AND a.season = p.season + 1) AS gone
+  FROM pays p
+)""",
+)
+
+LEDGER_RECONCILIATION_SQL = with_ledger(
+    """SELECT player_Id, coalesce(any_value(o.pay), 0) AS old_pay, coalesce(any_value(o.pay), 0) - coalesce(any_value(d.old), 0) AS copies,
+  coalesce(any_value(d.new), 0) - coalesce(any_value(d.old), 0) AS reread,
+  coalesce(any_value(l.pay), 0) - coalesce(any_value(d.new), 0) AS moved, coalesce(any_value(l.pay), 0) AS new_pay
+FROM (SELECT player_id AS player_Id FROM salaries_raw UNION SELECT player_Id FROM ledger) p
+  LEFT JOIN (SELECT player_id AS player_Id, sum(old) AS pay FROM old_values GROUP BY ALL) o USING (player_Id)
+  LEFT JOIN once d USING (player_Id)
+  LEFT JOIN (SELECT player_Id, sum(amount) AS pay FROM ledger GROUP BY ALL) l USING (player_Id)
+GROUP BY player_Id""",
+    """old_values AS (
+  SELECT *, CASE WHEN season_start IS NOT NULL AND season_end IS NOT NULL
+      AND regexp_full_match(salary, '\\s*[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)\\s*') THEN CAST(trim(salary) AS DOUBLE) ELSE 0 END AS old
+  FROM salaries_raw
+),
+once AS (
+  SELECT player_id AS player_Id, sum(old) AS old, sum(new) AS new FROM (
+    SELECT DISTINCT v.*, CASE WHEN v.season_start IS NULL THEN 0 ELSE coalesce(a.amount, 0) END AS new
+    FROM old_values v LEFT JOIN (SELECT DISTINCT salary, amount FROM amounts) a ON a.salary = v.salary
+  ) GROUP BY ALL
+)""",
+)

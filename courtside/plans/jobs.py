@@ -564,3 +564,13 @@ def career_end_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
         coming = career_end.career_end_forecast(paid, drafted, last).withColumn("season", F.lit(last))
         coming.write.mode("overwrite").parquet(stored_folder(spark, "career_end_forecast", data_dir))
     return career_end.tried_forecast(paid, drafted)
+
+
+def ledger_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per player: why pay under plain cleaning differs from pay in the ledger."""
+    return ledger.ledger_reconciliation(read_players_raw(spark, data_dir), read_salaries_raw(spark, data_dir))
+
+
+def dropout_warning_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per season: how well a fall in pay would have announced that players drop out."""
+    return careers.dropout_warning_backtest(_ledger(spark, data_dir))

@@ -115,3 +115,27 @@ def test_only_jumps_over_the_latest_season_count(spark):
     table = spark.createDataFrame(rows, LEDGER)
     assert [tuple(r) for r in alerts.pay_jumps(table).collect()] == [("a", "2001", 2.0, "1999", 1.0)]
     assert alerts.pay_jumps(table, season="2000").count() == 0
+
+
+def test_reconciliation_explains_every_player(spark):
+    players = player(spark, {"id": "ann"}, {"id": "bob"})
+    rows = [salary("ann", "100"), salary("ann", "100"), salary("ann", "$50", "1999"), salary(" ANN", "30"), salary("cy", "x"), salary("BOB ", "no")]
+    got = ledger.ledger_reconciliation(players, spark.createDataFrame(rows, SALARIES)).collect()
+    assert {r["player_Id"]: tuple(r)[1:] for r in got} == {
+        "ann": (200, 100, 50, 30, 180),
+        " ANN": (30, 0, 0, -30, 0),
+        "cy": (0, 0, 0, 0, 0),
+        "BOB ": (0, 0, 0, 0, 0),
+    }
+
+
+def test_dropout_warnings(spark):
+    pays = {"ann": {1998: 10, 1999: 5}, "bob": {1998: 10, 1999: 10, 2000: 1}, "cy": {1998: 0, 1999: 3}, "di": {1997: 8, 1999: 2, 2001: 1}}
+    rows = [(p, str(y), "Reds", True, 1, float(x)) for p, years in pays.items() for y, x in years.items()]
+    got = careers.dropout_warning_backtest(spark.createDataFrame(rows, LEDGER), shares=(0.5, 0.1)).collect()
+    assert {(r["season"], r["share"]): tuple(r)[2:] for r in got} == {
+        (1999, 0.1): (3, 2, 0, 0, None, 0.0),
+        (1999, 0.5): (3, 2, 2, 2, 1.0, 1.0),
+        (2000, 0.1): (1, 1, 1, 1, 1.0, 1.0),
+        (2000, 0.5): (1, 1, 1, 1, 1.0, 1.0),
+    }
