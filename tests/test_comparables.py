@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from courtside.operators import cleaning
+from courtside.operators import cleaning, comparables
 from courtside.operators.comparables import comparable_players, draft_class_comparables
 from courtside.sources.tables import read_players_raw
 
@@ -62,3 +62,20 @@ def test_crowd_of_identical_players(spark):
     got = {(r[0], r[1], r[2], round(r[3], 9)) for r in draft_class_comparables(roster).collect()}
     assert got == expected
     assert ("p05", 1, "p00") in {r[:3] for r in got}
+
+
+def test_players_visit_few_boxes(spark, monkeypatch):
+    """Made-up players of one year, enough for several boxes and tasks; most look only where someone near can be."""
+    monkeypatch.setattr(comparables, "_TASK_PLAYERS", 2_500)
+    draw = np.random.default_rng(4)
+    stats = np.abs(draw.normal(size=(6_000, 4)) * [300, 8, 3, 4]).round(1).tolist()
+    rows = [(f"p{i:05d}", 2001, int(g), p, a, t) for i, (g, p, a, t) in enumerate(stats)]
+    roster = spark.createDataFrame(
+        rows, "player_Id string, draft_Year int, career_G int, career_PTS double, career_Ast double, career_TRB double"
+    )
+    searched = []
+    search = comparables._search
+    monkeypatch.setattr(comparables, "_search", lambda visits, boxed, wanted: searched.append(visits) or search(visits, boxed, wanted))
+    got = {(r[0], r[1], r[2], round(r[3], 9)) for r in draft_class_comparables(roster).collect()}
+    assert got == _brute_force(comparable_players(roster).collect())
+    assert 0 < searched[1].count() < 5 * len(rows)
