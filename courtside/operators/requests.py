@@ -15,16 +15,18 @@ partitions of keys that very many roster rows share.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from courtside.functions.columns import rounded_ratio
+from courtside.functions.columns import half_up_mean_of_cents, rounded_ratio
 from courtside.operators.cleaning import ROSTER_COLUMNS
 from courtside.operators.cohorts import history_roster
-from courtside.operators.metrics import player_salary_summary, salary_totals
+from courtside.operators.metrics import player_salary_summary, point_costs, salary_totals, summed_costs
 
 # Request list -> roster column it filters, in request column order.
 REQUEST_FIELDS: tuple[tuple[str, str], ...] = (
@@ -36,6 +38,9 @@ REQUEST_FIELDS: tuple[tuple[str, str], ...] = (
     ("draft_year", "draft_Year"),
 )
 
+# The roster columns that requests look at.
+FILTERED: tuple[str, ...] = tuple(column for _, column in REQUEST_FIELDS)
+
 # Lists tried first as the join key: the ones that usually select fewest rows.
 _DRIVE_ORDER: tuple[str, ...] = ("draft_pick", "college", "draft_year", "draft_team", "position", "draft_round")
 
@@ -101,6 +106,31 @@ def cohort_request_members(roster: DataFrame, requests: DataFrame) -> DataFrame:
     return request_member_rows(roster, requests).select("request_id", "player_Id")
 
 
+def agreeing_players(roster: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The roster rows of players whose rows agree in every column that requests filter, and those of the others.
+
+    A request selects all rows of an agreeing player or none, so whatever it
+    asks about such players can be worked out, and summed over players alike,
+    before they are matched with any request.
+    """
+    kinds = roster.select("player_Id", *FILTERED).distinct()
+    several = kinds.groupBy("player_Id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("player_Id")
+    return roster.join(several, "player_Id", "left_anti"), roster.join(several, "player_Id", "left_semi")
+
+
+def cohort_request_cost_per_point(roster: DataFrame, salaries: DataFrame, requests: DataFrame) -> DataFrame:
+    """``team_cost_per_point`` of every request's cohort."""
+    agreeing, others = agreeing_players(roster)
+    kinds = agreeing.select("player_Id", *FILTERED).distinct()
+    costs = point_costs(agreeing, salaries).drop("draft_Team").join(kinds, "player_Id")
+    whole = request_member_rows(summed_costs(costs, FILTERED), requests)
+    apart = point_costs(others, salaries, request_member_rows(others, requests), ("request_id",))
+    keys = ["request_id", "draft_Team"]
+    both = whole.select(*keys, "cents_sum", "n").unionByName(summed_costs(apart, keys))
+    sums = both.groupBy(*keys).agg(F.sum("cents_sum").alias("cents_sum"), F.sum("n").alias("n"))
+    return sums.select(*keys, half_up_mean_of_cents("cents_sum", "n").alias("avg_dollars_point"))
+
+
 def cohort_request_summary(roster: DataFrame, salaries: DataFrame, requests: DataFrame) -> DataFrame:
     """Per request: member rows, distinct players, salary pairs, total and mean salary.
 
@@ -259,11 +289,10 @@ def cohort_request_overlap(roster: DataFrame, requests: DataFrame) -> DataFrame:
     its sets into a request-by-request count matrix, and one aggregation
     adds the matrices up. No per-row pair lists are ever built.
     """
-    tested = [c for _, c in REQUEST_FIELDS]
     # Requests look at six columns only: rows that agree in them are matched once, by their number.
     rows = roster.select(*[F.col(f"`{c}`") for c in ROSTER_COLUMNS]).distinct()
-    kinds = rows.groupBy(*tested).agg(F.count(F.lit(1)).alias("weight"))
-    sets = request_member_rows(kinds, requests).groupBy(*tested, "weight").agg(F.sort_array(F.collect_list("request_id")).alias("requests"))
+    kinds = rows.groupBy(*FILTERED).agg(F.count(F.lit(1)).alias("weight"))
+    sets = request_member_rows(kinds, requests).groupBy(*FILTERED, "weight").agg(F.sort_array(F.collect_list("request_id")).alias("requests"))
     signatures = sets.groupBy("requests").agg(F.sum("weight").alias("weight"))
     schema = T.StructType(
         [
@@ -297,6 +326,7 @@ def cohort_request_overlap(roster: DataFrame, requests: DataFrame) -> DataFrame:
 
 __all__ = [
     "REQUEST_FIELDS",
+    "cohort_request_cost_per_point",
     "cohort_request_members",
     "cohort_request_overlap",
     "cohort_request_summary",
