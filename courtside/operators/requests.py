@@ -118,6 +118,21 @@ def agreeing_players(roster: DataFrame) -> tuple[DataFrame, DataFrame]:
     return roster.join(several, "player_Id", "left_anti"), roster.join(several, "player_Id", "left_semi")
 
 
+def cohort_request_draft_class_earnings(roster: DataFrame, salaries: DataFrame, requests: DataFrame) -> DataFrame:
+    """``draft_class_earnings`` of every request's cohort.
+
+    Each selected roster row brings what its player earned, whichever other
+    rows are selected, so earnings are summed over rows alike before matching.
+    """
+    keys = ["player_Id", "draft_Team", "draft_Year"]
+    copies = history_roster(roster).groupBy(*keys).agg(F.count(F.lit(1)).alias("m"))
+    earned = copies.join(salary_totals(salaries), "player_Id").select(*keys, (F.col("numeric_sum") * F.col("m")).alias("earned"))
+    rows = roster.select("player_Id", *FILTERED).join(earned, keys)
+    kinds = rows.groupBy(*FILTERED).agg(F.sum("earned").alias("earned"))
+    members = request_member_rows(kinds, requests)
+    return members.groupBy("request_id", "draft_Team", "draft_Year").agg(F.sum("earned").alias("total_Salary"))
+
+
 def cohort_request_cost_per_point(roster: DataFrame, salaries: DataFrame, requests: DataFrame) -> DataFrame:
     """``team_cost_per_point`` of every request's cohort."""
     agreeing, others = agreeing_players(roster)
@@ -327,6 +342,7 @@ def cohort_request_overlap(roster: DataFrame, requests: DataFrame) -> DataFrame:
 __all__ = [
     "REQUEST_FIELDS",
     "cohort_request_cost_per_point",
+    "cohort_request_draft_class_earnings",
     "cohort_request_members",
     "cohort_request_overlap",
     "cohort_request_summary",

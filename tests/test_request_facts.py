@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from courtside.operators import metrics, requests
+from courtside.plans import jobs
 
 ROSTER = (
     "player_Id string, name string, position string, college string, draft_Team string, draft_Round int, draft_Pick int, "
@@ -30,7 +33,7 @@ def inputs(spark):
     return spark.createDataFrame(roster, ROSTER), spark.createDataFrame(salaries, "player_Id string, salary string, season_End string, season_Start string"), asked
 
 
-@pytest.mark.parametrize("metric", ["team_cost_per_point"])
+@pytest.mark.parametrize("metric", ["team_cost_per_point", "draft_class_earnings"])
 def test_requests_equal_the_metric_of_each_cohort(inputs, metric):
     roster, salaries, asked = inputs
     answer = getattr(requests, "cohort_request_" + metric.removeprefix("team_"))
@@ -42,6 +45,12 @@ def test_requests_equal_the_metric_of_each_cohort(inputs, metric):
     assert got == sorted(expected) and got
 
 
+def test_earnings_are_summed_before_matching(spark, small_dir):
+    """No player is dealt out once per request."""
+    plan = jobs.cohort_request_draft_class_earnings(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "request_id" in plan and not re.search(r"hashpartitioning\([^)]*request_id#\d+L, player_Id#", plan)
+
+
 def test_only_conflicting_rows_set_players_apart(inputs):
     agreeing, others = requests.agreeing_players(inputs[0])
     assert {r["player_Id"] for r in agreeing.collect()} == {"a", "b", "d"}
