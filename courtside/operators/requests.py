@@ -152,33 +152,41 @@ def cohort_request_summary(roster: DataFrame, salaries: DataFrame, requests: Dat
     Every request appears; one selecting nothing has zero counts and NULL
     sums. Salary pairs are (member row, history row of the player).
     """
-    return summarize_requests(roster, history_player_totals(roster, salaries), requests)
+    return summarize_requests(*request_facts(roster, salaries), requests)
 
 
-def history_player_totals(roster: DataFrame, salaries: DataFrame) -> DataFrame:
-    """Per player: complete roster copies ``m`` and salary rows, numeric rows and sum."""
-    m = history_roster(roster).groupBy("player_Id").agg(F.count(F.lit(1)).alias("m"))
-    return m.join(salary_totals(salaries), "player_Id", "inner")
-
-
-def summarize_requests(roster: DataFrame, totals: DataFrame, requests: DataFrame) -> DataFrame:
-    """``cohort_request_summary`` from precomputed ``history_player_totals``."""
-    members = request_member_rows(roster, requests)
-    k = members.groupBy("request_id", "player_Id").agg(F.count(F.lit(1)).alias("k"))
-    per_player = k.join(totals, "player_Id", "left").select(
-        "request_id",
-        "k",
-        (F.col("k") * F.col("m") * F.col("rows")).alias("pairs"),
-        (F.col("k") * F.col("m") * F.col("numeric_rows")).alias("numeric_pairs"),
-        (F.col("numeric_sum") * F.col("k") * F.col("m")).alias("total"),
-    )
-    agg = per_player.groupBy("request_id").agg(
+def _summed_players(players: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per key: selected rows, players and salary pairs of players with ``k`` selected rows each."""
+    pairs = F.col("k") * F.col("m")
+    return players.groupBy(*keys).agg(
         F.sum("k").alias("member_rows"),
         F.count(F.lit(1)).alias("distinct_players"),
-        F.sum("pairs").alias("salary_rows"),
-        F.sum("total").alias("total_salary"),
-        F.sum("numeric_pairs").alias("numeric_pairs"),
+        F.sum(pairs * F.col("rows")).alias("salary_rows"),
+        F.sum(F.col("numeric_sum") * pairs).alias("total_salary"),
+        F.sum(pairs * F.col("numeric_rows")).alias("numeric_pairs"),
     )
+
+
+def request_facts(roster: DataFrame, salaries: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """What ``summarize_requests`` needs to know of the roster, whichever the requests.
+
+    Agreeing players are summed over players alike; of the others, each roster
+    row stays, with its player's complete copies ``m`` and salary totals.
+    """
+    m = history_roster(roster).groupBy("player_Id").agg(F.count(F.lit(1)).alias("m"))
+    totals = m.join(salary_totals(salaries), "player_Id", "inner")
+    agreeing, others = agreeing_players(roster)
+    players = agreeing.groupBy("player_Id", *FILTERED).agg(F.count(F.lit(1)).alias("k")).join(totals, "player_Id", "left")
+    return _summed_players(players, FILTERED), others.select("player_Id", *FILTERED).join(totals, "player_Id", "left")
+
+
+def summarize_requests(kinds: DataFrame, others: DataFrame, requests: DataFrame) -> DataFrame:
+    """``cohort_request_summary`` from ``request_facts``."""
+    facts = ["m", "rows", "numeric_rows", "numeric_sum"]
+    apart = request_member_rows(others, requests).groupBy("request_id", "player_Id", *facts).agg(F.count(F.lit(1)).alias("k"))
+    apart = _summed_players(apart, ["request_id"])
+    both = request_member_rows(kinds, requests).select(apart.columns).unionByName(apart)
+    agg = both.groupBy("request_id").agg(*[F.sum(c).alias(c) for c in apart.columns if c != "request_id"])
     return (
         requests.select("request_id")
         .join(agg, "request_id", "left")
