@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -75,17 +76,15 @@ def metric_profile(salary_per_game: DataFrame) -> DataFrame:
 def raw_column_profile(tables: dict[str, DataFrame]) -> DataFrame:
     """Per (table, raw column): rows, NULLs, empty texts, dashes, distinct values, longest value.
 
-    Each table is scanned once: its columns are stacked into (column, value)
-    cells and counted per distinct value, so exact distinct counts come from
-    one shuffle of distinct values rather than one per column.
+    Each column is read and counted per distinct value by itself, so that no
+    task holds the distinct values of several columns.
     """
     parts = []
     for name, df in tables.items():
-        cells = _long(df, df.columns, "string").withColumn("table_name", F.lit(name))
-        parts.append(cells.groupBy("table_name", "column_name", "value").agg(F.count(F.lit(1)).alias("c")))
-    counted = parts[0]
-    for p in parts[1:]:
-        counted = counted.unionByName(p)
+        for c in df.columns:
+            values = df.select(F.lit(name).alias("table_name"), F.lit(c).alias("column_name"), F.col(f"`{c}`").cast("string").alias("value"))
+            parts.append(values.groupBy("table_name", "column_name", "value").agg(F.count(F.lit(1)).alias("c")))
+    counted = reduce(DataFrame.unionAll, parts)
     v = F.col("value")
     return counted.groupBy("table_name", "column_name").agg(
         F.sum("c").alias("total_rows"),
