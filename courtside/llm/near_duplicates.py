@@ -122,24 +122,38 @@ def alike(sets: list[np.ndarray]) -> np.ndarray:
     return 100 * shared >= PERCENT * (sizes[:, None] + sizes - shared)
 
 
-def spanning_links(linked: np.ndarray) -> Iterator[tuple[int, int]]:
-    """Links that connect the same nodes as the given matrix does."""
-    left = np.ones(len(linked), bool)
+def spanning_links(linked: np.ndarray, side: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Links that connect the same nodes as the given matrix does.
+
+    Where nodes stand on two sides, links within a side are taken as known, and
+    only those across are returned, as few as it takes.
+    """
+    left, known = np.ones(len(linked), bool), bool(side.min() != side.max())
     for root in range(len(linked)):
         if left[root]:
-            left[root], todo = False, [root]
-            while todo:
-                node = todo.pop()
-                found = np.flatnonzero(linked[node] & left)
-                left[found] = False
-                todo += found.tolist()
-                yield from ((node, other) for other in found.tolist())
+            left[root], todo, reached = False, [root], []
+            while todo or reached:
+                if todo:
+                    node = todo.pop()
+                    found = np.flatnonzero(linked[node] & left & (side == side[node]))
+                    left[found] = False
+                    todo += found.tolist()
+                    reached += [node] * known
+                    yield from ((node, other) for other in found.tolist() if not known)
+                elif len(found := np.flatnonzero(linked[reached[-1]] & left)):
+                    left[found[0]] = False
+                    todo.append(int(found[0]))
+                    yield reached[-1], todo[0]
+                else:
+                    reached.pop()
 
 
 def links_within(members: DataFrame, compare: Callable[[list[bytes]], np.ndarray]) -> DataFrame:
     """Link members (``id``, ``data``) of the same ``group`` that ``compare`` finds alike.
 
-    Groups are cut into blocks, and every two blocks of a group meet once.
+    Groups are cut into blocks, and every two blocks of a group meet once. Blocks
+    that meet report only what links them to each other, and nodes come in the
+    order of their ids, so that groups with the same members report the same links.
     """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -147,17 +161,18 @@ def links_within(members: DataFrame, compare: Callable[[list[bytes]], np.ndarray
 
         def found() -> Iterator[pa.RecordBatch]:
             if len(held) > 1:
-                links = [(held[i][0], held[j][0]) for i, j in spanning_links(compare([data for _, data in held]))]
+                linked, side = compare([data for _, _, data in held]), np.array([own for _, own, _ in held])
+                links = [(held[i][0], held[j][0]) for i, j in spanning_links(linked, side)]
                 if links:
                     yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*links)], ["a", "b"])
 
         for batch in pieces(batches):
-            columns = [batch[c].to_pylist() for c in ("group", "i", "j", "id", "data")]
-            for group, i, j, node, data in zip(*columns):
+            columns = [batch[c].to_pylist() for c in ("group", "i", "j", "id", "own", "data")]
+            for group, i, j, node, own, data in zip(*columns):
                 if cell != (group, i, j):
                     yield from found()
                     held, cell = [], (group, i, j)
-                held.append((node, data))
+                held.append((node, own, data))
         yield from found()
 
     blocks = members.groupBy("group").count().where("count > 1")
@@ -165,8 +180,8 @@ def links_within(members: DataFrame, compare: Callable[[list[bytes]], np.ndarray
     own = F.pmod(F.xxhash64("id"), F.col("n")).cast("int")
     placed = members.join(blocks, "group").withColumn("own", own)
     placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n") - 1)))
-    cells = placed.select("group", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "id", "data")
-    cells = cells.repartition("group", "i", "j").sortWithinPartitions("group", "i", "j")
+    cells = placed.select("group", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "id", "own", "data")
+    cells = cells.repartition("group", "i", "j").sortWithinPartitions("group", "i", "j", "id")
     return cells.mapInArrow(scan, "a long, b long")
 
 

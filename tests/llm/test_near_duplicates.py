@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+
 from courtside.llm import near_duplicates
 
 
@@ -47,3 +49,10 @@ def test_unlike_texts_without_an_id_of_their_own_stay(spark):
     kept = near_duplicates.one_of_each(docs)
     assert kept.columns == docs.columns
     assert sorted(r["text"] for r in kept.collect()) == ["a first text", "a fourth", "a third", "last", "quite another one"]
+
+
+def test_blocks_that_meet_report_only_links_across():
+    linked = np.ones((6, 6), bool)
+    assert len(list(near_duplicates.spanning_links(linked, np.zeros(6)))) == 5
+    across = list(near_duplicates.spanning_links(linked, np.array([0, 0, 0, 1, 1, 1])))
+    assert len(across) == 1 and across[0][0] < 3 <= across[0][1]
