@@ -63,10 +63,14 @@ def exchanged(table: DataFrame, within: list[str], parts: list[list[str]], seed:
 
 
 def _salary_sets(records: DataFrame) -> DataFrame:
-    """Per player with many different salaries: what tells their set from others, whatever the order."""
-    amounts = records.where(is_decimal_numeral("salary")).select("player_id", F.xxhash64(F.col("salary").try_cast("double")).alias("amount"))
-    sets = amounts.distinct().groupBy("player_id").agg(
-        F.count(F.lit(1)).alias("salaries"), F.sum(F.col("amount").cast("decimal(38,0)")).alias("sum"), F.bit_xor("amount").alias("mix")
+    """Per player with many different salaries: what tells their set from others, whatever the order.
+
+    Players go by the hash of their id, ``player``, as ids are long.
+    """
+    amounts = records.where(is_decimal_numeral("salary")).select(F.xxhash64("player_id").alias("player"), F.col("salary").try_cast("double").alias("amount"))
+    mixed = F.xxhash64("amount")
+    sets = amounts.distinct().groupBy("player").agg(
+        F.count(F.lit(1)).alias("salaries"), F.sum(F.shiftright(mixed, 32)).alias("sum"), F.bit_xor(mixed).alias("mix")
     )
     return sets.where(F.col("salaries") >= TELLING_SALARIES)
 
@@ -83,16 +87,17 @@ def mimic_salary_records(salaries_raw: DataFrame, prefix: str, secret: str, path
     spark, step = salaries_raw.sparkSession, 0
     parts = [["league", "season", "season_end", "team"], ["salary"]]
     records = exchanged(salaries_raw, ["season_start"], parts, seed).withColumn("player_id", invented_id("player_id", prefix, secret))
-    real = _salary_sets(salaries_raw).drop("player_id")
+    real = _salary_sets(salaries_raw).drop("player")
     while True:
         records.write.mode("overwrite").parquet(f"{path}/{step}")
         records = spark.read.schema(salaries_raw.schema).parquet(f"{path}/{step}")
-        alike = _salary_sets(records).join(real, ["salaries", "sum", "mix"], "left_semi").select("player_id")
+        alike = _salary_sets(records).join(real, ["salaries", "sum", "mix"], "left_semi").select("player")
         if alike.isEmpty():
             return records
         raised = F.when(is_decimal_numeral("salary"), (F.col("salary").try_cast("decimal(38,2)") + 1).cast("string")).otherwise(F.col("salary"))
-        changed = records.join(alike, "player_id", "left_semi").withColumn("salary", raised)
-        records = records.join(alike, "player_id", "left_anti").unionByName(changed)
+        own = F.xxhash64("player_id") == F.col("player")
+        changed = records.join(alike, own, "left_semi").withColumn("salary", raised)
+        records = records.join(alike, own, "left_anti").unionByName(changed)
         step += 1
 
 

@@ -60,3 +60,12 @@ def test_invented_players_have_no_real_names_and_the_ids_of_their_records(spark,
 
 def test_the_prefix_is_free(spark):
     assert mimic.unused_prefix(spark.createDataFrame([(" MIMIC1",), ("mimicx2",), ("a",)], "id string")) == "mimicxx"
+
+
+def test_players_are_compared_by_numbers_alone(spark):
+    """Ids are long, and every salary record would carry one from task to task."""
+    rows = [(f"made-up-{p}", str(1000 * i)) for p in range(2) for i in range(12)] + [("few", "1"), ("few", "1.0")]
+    sets = mimic._salary_sets(spark.createDataFrame(rows, "player_id string, salary string"))
+    assert {kind for _, kind in sets.dtypes} == {"bigint"}
+    one, other = sets.drop("player").collect()
+    assert one == other and one["salaries"] == 12
