@@ -46,6 +46,9 @@ ESTIMATE = 0.60
 #: Most documents on each side of a comparison.
 BLOCK = 256
 
+#: Characters of text that are hashed at once; what a Python worker holds, and keeps for later tasks, grows with them.
+SLICE = 100_000
+
 
 @cache
 def _constants() -> tuple[np.ndarray, np.ndarray]:
@@ -191,7 +194,7 @@ def _signed(docs: DataFrame) -> DataFrame:
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes, keys, signs = [], [], []
-            for s in (s for part in slices(batch["text"]) for s in shingle_sets(part)):
+            for s in (s for part in slices(batch["text"], SLICE) for s in shingle_sets(part)):
                 sizes.append(len(s))
                 keys.append(hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None)
                 signs.append(registers(s).tobytes() if len(s) else None)
@@ -209,7 +212,7 @@ def _with_sets(nodes: DataFrame, docs: DataFrame) -> DataFrame:
     @F.arrow_udf("binary")
     def sets(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            yield pa.array((s.tobytes() for part in slices(texts) for s in shingle_sets(part)), pa.binary())
+            yield pa.array((s.tobytes() for part in slices(texts, SLICE) for s in shingle_sets(part)), pa.binary())
 
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text").join(nodes, "id").dropDuplicates(["id"])
     return texts.select("group", "id", sets("text").alias("data"))

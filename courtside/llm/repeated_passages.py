@@ -39,7 +39,7 @@ BLOCK = 20_000
 PLACE = np.uint64((1 << 24) - 1)
 
 #: Bytes of text that are hashed at once.
-SLICE = 500_000
+SLICE = 100_000
 
 
 def _least(hashes: np.ndarray, width: int) -> np.ndarray:

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
-from functools import cache
+from functools import cache, lru_cache
 
 import numpy as np
 
 BASE = 0x9E3779B97F4A7C17
+
+#: Least length of a table of powers. Workers keep their last tables, so few lengths should occur.
+TABLE_BITS = 18
+
 _MIX = [np.uint64(x) for x in (0xBF58476D1CE4E5B9, 0x94D049BB133111EB)]
 
 
@@ -22,7 +26,7 @@ def _codes() -> np.ndarray:
     return np.random.default_rng(5).integers(0, 2**64, 256, "u8")
 
 
-@cache
+@lru_cache(maxsize=1)
 def _powers(n: int) -> np.ndarray:
     """Powers of the base, and of its inverse modulo 2**64."""
     factors = np.empty((2, n), "u8")
@@ -35,7 +39,7 @@ class RunHashes:
     """Polynomial hashes modulo 2**64 over random codes of the bytes; equal runs have equal hashes wherever they stand."""
 
     def __init__(self, data: np.ndarray) -> None:
-        power, self.inverse = _powers(1 << max(16, len(data).bit_length()))
+        power, self.inverse = _powers(1 << max(TABLE_BITS, len(data).bit_length()))
         self.sums = np.concatenate((np.zeros(1, "u8"), np.cumsum(_codes()[data] * power[: len(data)], dtype="u8")))
 
     def between(self, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
@@ -56,7 +60,7 @@ def _folded(x: np.ndarray) -> np.ndarray:
     return (x & np.uint64(PRIME)) + (x >> np.uint64(31))
 
 
-@cache
+@lru_cache(maxsize=2)
 def _prime_factors(n: int, seed: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Random codes of the bytes, and the powers of a random base and of its inverse."""
     random = np.random.default_rng(seed)
@@ -78,7 +82,7 @@ def word_hashes(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.n
     """
     both = []
     for seed in (7, 11):
-        codes, powers, inverse = _prime_factors(1 << max(16, len(data).bit_length()), seed)
+        codes, powers, inverse = _prime_factors(1 << max(TABLE_BITS, len(data).bit_length()), seed)
         sums = np.concatenate((np.zeros(1, "u8"), np.cumsum(_folded(codes[data] * powers[: len(data)]), dtype="u8")))
         both.append((sums[stops] - sums[starts]) % np.uint64(PRIME) * inverse[starts] % np.uint64(PRIME))
     return mixed(both[0] << np.uint64(32) | both[1])

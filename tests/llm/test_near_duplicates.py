@@ -6,7 +6,7 @@ import random
 
 import numpy as np
 
-from courtside.llm import near_duplicates
+from courtside.llm import near_duplicates, run_hashes
 
 
 def _shingles(text: str) -> frozenset:
@@ -56,3 +56,11 @@ def test_blocks_that_meet_report_only_links_across():
     assert len(list(near_duplicates.spanning_links(linked, np.zeros(6)))) == 5
     across = list(near_duplicates.spanning_links(linked, np.array([0, 0, 0, 1, 1, 1])))
     assert len(across) == 1 and across[0][0] < 3 <= across[0][1]
+
+
+def test_a_worker_keeps_few_tables_whatever_the_lengths_of_texts():
+    for size in (10, 100_000, 300_000, 600_000):
+        assert len(list(near_duplicates.shingle_sets(["a b " * (size // 4)]))) == 1
+        run_hashes.RunHashes(np.zeros(size, "u1"))
+    assert run_hashes._prime_factors.cache_info().currsize <= 2
+    assert run_hashes._powers.cache_info().currsize <= 1
