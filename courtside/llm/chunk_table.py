@@ -33,14 +33,17 @@ class ChunkTable:
         self.size = 0
 
     def _packed(self, chunks: list[str]) -> list[bytes]:
+        """The packed ids of different chunks."""
         if self.size > self.limit:
             self.known.clear()
             self.size = 0
-        new = [chunk for chunk in chunks if chunk not in self.known]
-        for chunk, ids in zip(new, self.segment(new) if new else [], strict=True):
-            self.known[chunk] = ids if isinstance(ids, bytes) else array("I", ids).tobytes()
+        packed = list(map(self.known.get, chunks))
+        places = [i for i, ids in enumerate(packed) if ids is None]
+        new = [chunks[i] for i in places]
+        for i, chunk, ids in zip(places, new, self.segment(new) if new else [], strict=True):
+            packed[i] = self.known[chunk] = ids if isinstance(ids, bytes) else array("I", ids).tobytes()
             self.size += len(chunk) + 30
-        return [self.known[chunk] for chunk in chunks]
+        return packed
 
     def ids(self, texts: list[str]) -> Iterator[np.ndarray]:
         """The ids of each text."""
@@ -52,11 +55,11 @@ class ChunkTable:
         starts = np.flatnonzero(cut)
         offsets = np.append(starts, len(data)).astype("<i4")
         chunks = pa.StringArray.from_buffers(len(starts), pa.py_buffer(offsets), pa.py_buffer(data)).dictionary_encode()
-        packed = self._packed(chunks.dictionary.to_pylist())
+        packed = self._packed(chunks.dictionary.to_numpy(zero_copy_only=False).tolist())
         which = chunks.indices.to_numpy()
 
         # Copy each chunk's ids to its place: from where they stand in the table, for as many as there are.
-        table, lengths = np.frombuffer(b"".join(packed), "<u4"), np.array([len(x) // 4 for x in packed], "i8")
+        table, lengths = np.frombuffer(b"".join(packed), "<u4"), np.fromiter(map(len, packed), "i8", len(packed)) // 4
         counts = lengths[which]
         upto = np.concatenate(([0], np.cumsum(counts)))
         shift = (np.cumsum(lengths) - lengths)[which] - upto[:-1]
