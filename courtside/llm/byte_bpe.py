@@ -62,8 +62,9 @@ def word_ids(word: Column, ranks: Column) -> Column:
     """The ids of one word, given as bytes.
 
     ``cuts`` holds where pieces start, from 1, and the end of the word;
-    ``pairs`` the rank of each piece joined with the next. A step takes out
-    the cut within the best pair and ranks the pairs beside it anew.
+    ``pairs`` the rank of each piece joined with the next, and in the lower
+    half of the number the pair's place, so that the least one is the pair to
+    join. A step takes out the cut within it and ranks the pairs beside it anew.
     """
     size = F.octet_length(word)
 
@@ -71,21 +72,22 @@ def word_ids(word: Column, ranks: Column) -> Column:
         return named(F.substring(word, start, end - start), lambda piece: look_up(ranks, piece))
 
     def pair(cuts: Column, i: Column) -> Column:
-        return F.when(i + 2 < F.size(cuts), F.coalesce(rank(F.get(cuts, i), F.get(cuts, i + 2)), F.lit(UNKNOWN))).otherwise(UNKNOWN)
+        known = F.when(i + 2 < F.size(cuts), rank(F.get(cuts, i), F.get(cuts, i + 2)))
+        return F.shiftleft(F.coalesce(known, F.lit(UNKNOWN)).cast("long"), 32) + i
 
     def join(state: Column, at: Column) -> Column:
         def ranked(cuts: Column) -> Column:
-            others = F.filter(state["pairs"], lambda _, i: i != at)
-            pairs = F.transform(others, lambda old, i: F.when((i == at) | (i == at - 1), pair(cuts, i)).otherwise(old))
+            # Later pairs move one place to the front.
+            moved = lambda i: F.when(i > at, F.get(state["pairs"], i + 1) - 1)
+            pairs = F.transform(cuts, lambda _, i: moved(i).when(i < at - 1, F.get(state["pairs"], i)).otherwise(pair(cuts, i)))
             return F.struct(cuts.alias("cuts"), pairs.alias("pairs"))
 
         return named(F.filter(state["cuts"], lambda _, i: i != at + 1), ranked)
 
     def step(state: Column, _: Column) -> Column:
-        # The smallest rank and, within it, the first place, as one number.
-        best = F.array_min(F.transform(state["pairs"], lambda rank, i: F.shiftleft(rank.cast("long"), 32) + i))
         place = lambda best: best.bitwiseAND(F.lit((1 << 32) - 1)).cast("int")
-        return named(best, lambda best: F.when(best < F.lit(UNKNOWN << 32), join(state, place(best))).otherwise(state))
+        join_best = lambda best: F.when(best < F.lit(UNKNOWN << 32), named(place(best), lambda at: join(state, at))).otherwise(state)
+        return named(F.array_min(state["pairs"]), join_best)
 
     cuts = F.sequence(F.lit(1), size + 1)
     start = named(cuts, lambda cuts: F.struct(cuts.alias("cuts"), F.transform(cuts, lambda _, i: pair(cuts, i)).alias("pairs")))
