@@ -20,7 +20,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtside.llm.components import connected_components
@@ -151,9 +151,17 @@ def spanning_links(linked: np.ndarray, side: np.ndarray) -> Iterator[tuple[int,
                     reached.pop()
 
 
+def in_blocks(members: DataFrame) -> DataFrame:
+    """The members (``group``, ``id``) that are not alone in their group, with the number of ``blocks`` to cut it into."""
+    sized = members.select("group", "id", F.count(F.lit(1)).over(Window.partitionBy("group")).alias("n"))
+    return sized.where("n > 1").select("group", "id", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))
+
+
 def links_within(members: DataFrame, compare: Callable[[list[bytes]], np.ndarray]) -> DataFrame:
     """Link members (``id``, ``data``) of the same ``group`` that ``compare`` finds alike.
 
+    ``members`` come from ``in_blocks``, which looks at ids alone, so that their data is shuffled only once.
+
     Groups are cut into blocks, and every two blocks of a group meet once. Blocks
     that meet report only what links them to each other, and nodes come in the
     order of their ids, so that groups with the same members report the same links.
@@ -178,11 +186,8 @@ def links_within(members: DataFrame, compare: Callable[[list[bytes]], np.ndarray
                 held.append((node, own, data))
         yield from found()
 
-    blocks = members.groupBy("group").count().where("count > 1")
-    blocks = blocks.select("group", F.ceil(F.col("count") / BLOCK).cast("int").alias("n"))
-    own = F.pmod(F.xxhash64("id"), F.col("n")).cast("int")
-    placed = members.join(blocks, "group").withColumn("own", own)
-    placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n") - 1)))
+    placed = members.withColumn("own", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
+    placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     cells = placed.select("group", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "id", "own", "data")
     cells = cells.repartition("group", "i", "j").sortWithinPartitions("group", "i", "j", "id")
     return cells.mapInArrow(scan, "a long, b long")
@@ -215,7 +220,7 @@ def _with_sets(nodes: DataFrame, docs: DataFrame) -> DataFrame:
             yield pa.array((s.tobytes() for part in slices(texts, SLICE) for s in shingle_sets(part)), pa.binary())
 
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text").join(nodes, "id").dropDuplicates(["id"])
-    return texts.select("group", "id", sets("text").alias("data"))
+    return texts.select("group", "id", "blocks", sets("text").alias("data"))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -236,8 +241,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     band = lambda i: F.xxhash64(F.lit(i), F.substring(F.col("registers"), 2 * ROWS * i + 1, 2 * ROWS))
     banded = nodes.select("id", F.explode(F.array(*[band(i) for i in range(BANDS)])).alias("group"))
-    shared = banded.groupBy("group").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("group")
-    candidates = banded.join(shared, "group").join(nodes.select("id", F.col("registers").alias("data")), "id")
+    candidates = in_blocks(banded).join(nodes.select("id", F.col("registers").alias("data")), "id")
     width = BANDS * ROWS
 
     def similar(data: list[bytes]) -> np.ndarray:
@@ -245,7 +249,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         return estimated(held, held) >= ESTIMATE
 
     groups = connected_components(links_within(candidates, similar)).withColumnRenamed("component", "group")
-    texts = _with_sets(groups, docs)
+    texts = _with_sets(in_blocks(groups), docs)
     links = links_within(texts, lambda data: alike([np.frombuffer(x, "u8") for x in data]))
     found = connected_components(links)
 

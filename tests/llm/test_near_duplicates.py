@@ -64,3 +64,10 @@ def test_a_worker_keeps_few_tables_whatever_the_lengths_of_texts():
         run_hashes.RunHashes(np.zeros(size, "u1"))
     assert run_hashes._prime_factors.cache_info().currsize <= 2
     assert run_hashes._powers.cache_info().currsize <= 1
+
+
+def test_groups_are_sized_in_one_shuffle(spark):
+    rows = [(1, i) for i in range(600)] + [(2, 7), (3, 7), (3, 8)]
+    sized = near_duplicates.in_blocks(spark.createDataFrame(rows, "group long, id long").repartition(3))
+    assert {tuple(r) for r in sized.collect()} == {(1, i, 3) for i in range(600)} | {(3, 7, 1), (3, 8, 1)}
+    assert sized._jdf.queryExecution().optimizedPlan().toString().count("Join") == 0
