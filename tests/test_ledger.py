@@ -96,6 +96,23 @@ def test_a_trade_that_keeps_a_team_is_no_move(spark):
     assert {tuple(r) for r in effect.collect()} == {(2001, False, 1, 1, 1.5), (2001, True, 1, 0, 1.0)}
 
 
+def test_pay_changes_pass_over_odd_rows(spark):
+    """Rows without a player are one player, repeated rows add up, and rows without a team or a year are left out."""
+    rows = [
+        (None, "2000", "Reds", False, 1, 4.0), (None, "2001", "Reds", False, 1, 6.0), ("a", "2000", "Reds", True, 1, 5.0), ("a", "2000", "Reds", False, 1, 5.0),
+        ("a", "2001", "Blues", True, 1, 4.0), ("a", "2001", "Blues", False, 1, 1.0), ("a", "2001", None, True, 1, 90.0), ("a", "soon", "Blues", True, 1, 90.0),
+        ("b", "2000", "Reds", True, 1, -5.0), ("b", "2001", "Reds", True, 1, 5.0), ("b", "2002", "reds", True, 1, 5.0), ("c", None, "Reds", True, 1, 5.0),
+    ]
+    changes = careers.yearly_pay_changes(spark.createDataFrame(rows, LEDGER))
+    assert sorted(tuple(r) for r in changes.collect()) == [(2001, False, True, 1.5), (2001, True, False, 0.5), (2002, True, False, 1.0)]
+    assert careers.yearly_pay_changes(spark.createDataFrame([], LEDGER)).isEmpty()
+
+
+def test_pay_changes_shuffle_each_row_once(spark):
+    plan = careers.yearly_pay_changes(spark.createDataFrame([("a", "2000", "Reds", True, 1, 1.0)], LEDGER))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 1
+
+
 def test_alerts_are_sent_once(spark, tmp_path):
     schema = "request_id long, player_Id string, season_Start string, pay double, prev_season string, prev_pay double"
     first = spark.createDataFrame([(1, "a", "2001", 9.0, "2000", 3.0), (2, "a", "2001", 9.0, "2000", 3.0)], schema)

@@ -33,7 +33,7 @@ def test_salary_scan_is_pruned_and_filtered(spark, small_dir):
         assert "IsNotNull(player_id)" in line
 
 
-@pytest.mark.parametrize("name", ["salary_per_game", "team_cost_per_point"])
+@pytest.mark.parametrize("name", ["salary_per_game", "team_cost_per_point", "repaired_salary_ledger"])
 def test_salaries_are_scanned_once(spark, small_dir, name):
     scans = [line for line in _plan(getattr(jobs, name)(spark, small_dir)).splitlines() if "FileScan" in line and "salaries_raw" in line]
     assert len(scans) == 1
