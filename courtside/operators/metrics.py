cohort_request_season_average: sum each player's pay before matching requests

Symptom: cohort_request_season_average spilled to disk while it counted and sorted a row for every request and player.
Evidence: 0.6 million roster rows became 20 million pairs of request and player, which were grouped, shuffled twice and sorted before they met the salaries; one task held 336 MB.
Fix: season_salary_average can be given a function that selects the cohort. Pay is then summed per player and season first, and rows matched with requests go straight into sums per request and season.
Effect: at 1 GB of input CPU 1854 -> 854 s, shuffle 6.42 -> 2.32 GB, spill 1.70 -> 0.00 GB, read 1.07 -> 1.07 GB, longest task 82 -> 25 s, peak JVM execution memory of a task 910 -> 436 MB; at 6 GB of input CPU 10272 -> 3147 s, shuffle 39.55 -> 14.10 GB, spill 10.81 -> 0.00 GB, read 6.40 -> 6.40 GB, longest task 177 -> 19 s, peak JVM execution memory of a task 940 -> 671 MB; with hot keys, at 1 GB of input CPU 1771 -> 732 s, shuffle 6.18 -> 2.08 GB, spill 1.70 -> 0.00 GB, read 1.02 -> 1.02 GB, longest task 78 -> 21 s, peak JVM execution memory of a task 910 -> 436 MB.

@@ -23,7 +23,7 @@ Wherever a metric takes ``salaries`` it also accepts ``salary_facts``.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -141,25 +141,32 @@ def draft_class_earnings(
 def season_salary_average(
     roster: DataFrame,
     salaries: DataFrame,
-    cohort: DataFrame | None = None,
+    cohort: DataFrame | Callable[[DataFrame], DataFrame] | None = None,
     by: Sequence[str] = (),
     ordered: bool = True,
+    facts: Sequence[str] = (),
 ) -> DataFrame:
     """Per season start: mean numeric salary of the cohort's pairs, to cents.
 
     Non-numeric salaries are neither summed nor counted; NULL when a season
     has no numeric salary.
+
+    ``cohort`` may be a function that selects rows by their ``facts`` (roster
+    columns) alone, adds ``by`` and carries other columns along. Pairs are
+    then summed per player before it selects, so that many cohorts with the
+    same players do not each bring them to a shuffle.
     """
-    cohort = _default(cohort, roster)
-    w = _weighted(roster, cohort, by, ["player_Id"])
+    select = cohort if callable(cohort) else None
+    split = facts if select else by
+    w = _weighted(roster, roster if select else _default(cohort, roster), split, ["player_Id"])
     ts = salary_totals(salaries, ("player_Id", "season_Start"))
+    sums = w.join(ts, "player_Id", "inner").select(
+        *split, "season_Start", (F.col("numeric_sum") * F.col("w")).alias("s"), (F.col("numeric_rows") * F.col("w")).alias("n")
+    )
     out = (
-        w.join(ts, "player_Id", "inner")
+        (select(sums) if select else sums)
         .groupBy(*by, "season_Start")
-        .agg(
-            F.sum(F.col("numeric_sum") * F.col("w")).alias("s"),
-            F.sum(F.col("numeric_rows") * F.col("w")).alias("n"),
-        )
+        .agg(F.sum("s").alias("s"), F.sum("n").alias("n"))
         .select(*by, "season_Start", rounded_ratio("s", "n").alias("avg_Salary_YR"))
     )
     return out.orderBy(*by, "season_Start") if ordered else out

@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 from courtside.functions.columns import half_up_mean_of_cents, rounded_ratio
 from courtside.operators.cleaning import ROSTER_COLUMNS
 from courtside.operators.cohorts import history_roster
-from courtside.operators.metrics import player_salary_summary, point_costs, salary_totals, summed_costs
+from courtside.operators.metrics import player_salary_summary, point_costs, salary_totals, season_salary_average, summed_costs
 
 # Request list -> roster column it filters, in request column order.
 REQUEST_FIELDS: tuple[tuple[str, str], ...] = (
@@ -118,6 +118,14 @@ def agreeing_players(roster: DataFrame) -> tuple[DataFrame, DataFrame]:
     return roster.join(several, "player_Id", "left_anti"), roster.join(several, "player_Id", "left_semi")
 
 
+def cohort_request_season_average(roster: DataFrame, salaries: DataFrame, requests: DataFrame) -> DataFrame:
+    """``season_salary_average`` of every request's cohort."""
+    def members(rows: DataFrame) -> DataFrame:
+        return request_member_rows(rows, requests)
+
+    return season_salary_average(roster, salaries, members, by=("request_id",), ordered=False, facts=FILTERED)
+
+
 def cohort_request_draft_class_earnings(roster: DataFrame, salaries: DataFrame, requests: DataFrame) -> DataFrame:
     """``draft_class_earnings`` of every request's cohort.
 
@@ -353,6 +361,7 @@ __all__ = [
     "cohort_request_draft_class_earnings",
     "cohort_request_members",
     "cohort_request_overlap",
+    "cohort_request_season_average",
     "cohort_request_summary",
     "cohort_request_top_earners",
     "cohort_request_validation",

@@ -178,15 +178,9 @@ def cohort_request_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.cohort_request_summary(roster_df, salaries, _requests(spark, data_dir))
 
 
-def _members(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    roster_df, salaries = _inputs(spark, data_dir)
-    return roster_df, salaries, requests.request_member_rows(roster_df, _requests(spark, data_dir))
-
-
 def cohort_request_season_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """Season salary average of every stored request's cohort."""
-    roster_df, salaries, members = _members(spark, data_dir)
-    return metrics.season_salary_average(roster_df, salaries, members, by=("request_id",), ordered=False)
+    return requests.cohort_request_season_average(*_inputs(spark, data_dir), _requests(spark, data_dir))
 
 
 def cohort_request_draft_class_earnings(spark: SparkSession, data_dir: str) -> DataFrame:

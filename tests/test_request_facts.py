@@ -33,10 +33,12 @@ def inputs(spark):
     return spark.createDataFrame(roster, ROSTER), spark.createDataFrame(salaries, "player_Id string, salary string, season_End string, season_Start string"), asked
 
 
-@pytest.mark.parametrize("metric", ["team_cost_per_point", "draft_class_earnings"])
-def test_requests_equal_the_metric_of_each_cohort(inputs, metric):
+@pytest.mark.parametrize("metric, name", [
+    ("team_cost_per_point", "cost_per_point"), ("draft_class_earnings", "draft_class_earnings"), ("season_salary_average", "season_average"),
+])
+def test_requests_equal_the_metric_of_each_cohort(inputs, metric, name):
     roster, salaries, asked = inputs
-    answer = getattr(requests, "cohort_request_" + metric.removeprefix("team_"))
+    answer = getattr(requests, f"cohort_request_{name}")
     got = sorted(tuple(r) for r in answer(roster, salaries, asked).collect())
     expected = []
     for request, colleges in [(r["request_id"], r["college"]) for r in asked.collect()]:
@@ -45,9 +47,10 @@ def test_requests_equal_the_metric_of_each_cohort(inputs, metric):
     assert got == sorted(expected) and got
 
 
-def test_earnings_are_summed_before_matching(spark, small_dir):
+@pytest.mark.parametrize("name", ["cohort_request_draft_class_earnings", "cohort_request_season_average"])
+def test_pay_is_summed_before_matching(spark, small_dir, name):
     """No player is dealt out once per request."""
-    plan = jobs.cohort_request_draft_class_earnings(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    plan = getattr(jobs, name)(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     assert "request_id" in plan and not re.search(r"hashpartitioning\([^)]*request_id#\d+L, player_Id#", plan)
 
 
