@@ -134,6 +134,24 @@ def test_only_jumps_over_the_latest_season_count(spark):
     assert alerts.pay_jumps(table, season="2000").count() == 0
 
 
+def test_pay_jumps_of_odd_rows(spark):
+    """Rows without a player are one player, and several rows of a season add up."""
+    rows = [
+        (None, "2000", "Reds", False, 1, 1.0), (None, "2001", "Reds", False, 1, 1.0), (None, "2001", "Blues", False, 1, 2.0),
+        ("a", "2000", "Reds", True, 1, 1.0), ("a", "2000", "Reds", True, 1, 1.0), ("a", "2001", None, True, 1, 3.0), ("b", "1999", "Reds", True, 1, 1.0),
+    ]
+    table = spark.createDataFrame(rows, LEDGER)
+    assert [tuple(r) for r in alerts.pay_jumps(table).collect()] == [(None, "2001", 3.0, "2000", 1.0)]
+    assert alerts.pay_jumps(table, factor=1.5).count() == 2
+    assert alerts.pay_jumps(spark.createDataFrame([], LEDGER)).isEmpty()
+
+
+def test_pay_jumps_shuffle_the_ledger_once(spark):
+    table = spark.createDataFrame([("a", "2000", "Reds", True, 1, 1.0)], LEDGER)
+    plan = alerts.pay_jumps(table, season="2000")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 1
+
+
 def test_reconciliation_explains_every_player(spark):
     players = player(spark, {"id": "ann"}, {"id": "bob"})
     rows = [salary("ann", "100"), salary("ann", "100"), salary("ann", "$50", "1999"), salary(" ANN", "30"), salary("cy", "x"), salary("BOB ", "no")]
